@@ -34,6 +34,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from hackney import schema as S
 from hackney.operators import aggregates as A
 from hackney.operators import cleaning as C
+from hackney.plans.common import CLEAN_TRIPS_CTE
 from hackney.sources.files import write_parquet
 
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -208,3 +209,16 @@ def stream_trips_per_window(
         )
 
     return _complete_result(spark, agg, result_dir, checkpoint_dir, finish, available_now, interval)
+
+
+# Final answers of the running aggregates in SQL over ``trip_records`` (the batch reports cover the rest).
+TRIPS_PER_WINDOW_SQL = CLEAN_TRIPS_CTE + """
+SELECT time_bucket(INTERVAL 15 MINUTE, tpep_pickup_datetime) AS window_start,
+       time_bucket(INTERVAL 15 MINUTE, tpep_pickup_datetime) + INTERVAL 15 MINUTE AS window_end,
+       count(*) AS trip_count, sum(fare_amount) AS total_fare
+FROM clean GROUP BY 1, 2 ORDER BY 1
+"""
+
+ZONE_COUNTS_SQL = CLEAN_TRIPS_CTE + """
+SELECT pickup_zone, count(*) AS trip_count FROM clean WHERE pickup_zone IS NOT NULL GROUP BY 1 ORDER BY 1
+"""
