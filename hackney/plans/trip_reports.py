@@ -531,7 +531,8 @@ SELECT pickup_hour, max(n) AS trip_count,
 FROM ranked GROUP BY pickup_hour ORDER BY pickup_hour
 """
 
-APPROX_DISTINCT_ZONES_PER_DAY_SQL = CLEAN_TRIPS_CTE + """
+# Exact distinct zones per date: the estimate must lie within 5% of these counts.
+EXACT_DISTINCT_ZONES_PER_DAY_SQL = CLEAN_TRIPS_CTE + """
 SELECT pickup_date, count(*) AS trip_count, count(DISTINCT pickup_zone) AS zone_count
 FROM clean GROUP BY 1 ORDER BY 1
 """
