@@ -111,6 +111,22 @@ def _loaded_files(spark: SparkSession, ledger_path: str) -> set[str]:
     return {r[0] for r in rows}
 
 
+def load_file(raw: DataFrame, name: str, table_path: str) -> None:
+    """Clean one source file's records into the table, replacing only that file's leaf folders."""
+    batch = clean_trips(raw.where(F.col(S.SOURCE_FILE) == name))
+    (
+        batch.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(S.PICKUP_DATE, S.SOURCE_FILE)
+        .parquet(table_path)
+    )
+
+
+def mark_loaded(spark: SparkSession, name: str, ledger_path: str) -> None:
+    """Record in the ledger that ``name`` is fully loaded."""
+    spark.createDataFrame([(name,)], LOADED_SCHEMA).write.mode("append").parquet(ledger_path)
+
+
 def load_trips_by_file(
     raw: DataFrame, table_path: str, ledger_path: str, files: list[str] | None = None
 ) -> list[str]:
@@ -119,8 +135,9 @@ def load_trips_by_file(
     Files already in the ledger are skipped.  Each load overwrites only the
     ``pickup_date/source_file`` leaves of that file (late rows land in their own
     date's folder next to other files' rows), then the file is appended to the
-    ledger.  A stop at any point is repaired by running again.  Returns the files
-    loaded by this call.
+    ledger.  A stop at any point is repaired by running again: a file whose load
+    was cut short is not in the ledger, so it is loaded again and its partial
+    leaves are replaced.  Returns the files loaded by this call.
     """
     spark = raw.sparkSession
     if files is None:
@@ -128,17 +145,12 @@ def load_trips_by_file(
         files = sorted(r[0] for r in names.collect())
     done = _loaded_files(spark, ledger_path)
     loaded = []
-    for name in files:
+    for name in sorted(set(files)):
         if name in done:
             continue
-        batch = clean_trips(raw.where(F.col(S.SOURCE_FILE) == name))
-        (
-            batch.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(S.PICKUP_DATE, S.SOURCE_FILE)
-            .parquet(table_path)
-        )
-        spark.createDataFrame([(name,)], LOADED_SCHEMA).write.mode("append").parquet(ledger_path)
+        load_file(raw, name, table_path)
+        mark_loaded(spark, name, ledger_path)
+        done.add(name)
         loaded.append(name)
     return loaded
 
