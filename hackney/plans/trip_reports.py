@@ -21,8 +21,10 @@ from hackney.operators import aggregates as A
 from hackney.operators import cleaning as C
 from hackney.plans.common import CLEAN_TRIPS_CTE, DURATION_SQL, clean_trip_records
 
-# Rank error of a quantile sketch is at most n / accuracy.
-MEDIAN_ACCURACY = 100_000
+# Rank error of a quantile sketch is at most n / accuracy.  Sketch memory grows with the
+# accuracy, and per-hour reports hold 24 sketches per task, so these stay at a few
+# times the bound the reports promise (1e-4 n for medians, 1e-3 n for fare quantiles).
+MEDIAN_ACCURACY = 20_000
 QUANTILE_ACCURACY = 10_000
 # Relative standard deviation of the distinct-count sketch.
 DISTINCT_RSD = 0.01

@@ -65,15 +65,25 @@ def write_parquet(df: DataFrame, path: str) -> None:
 
 
 def write_partitioned_parquet(
-    df: DataFrame, path: str, by: str | Sequence[str], max_records_per_file: int | None = 5_000_000
+    df: DataFrame,
+    path: str,
+    by: str | Sequence[str],
+    max_records_per_file: int | None = 5_000_000,
+    rebalance: bool = False,
 ) -> None:
     """Write a Parquet table with one folder per value of ``by``, replacing the whole table.
 
-    No shuffle is added: each task writes the partition folders its rows fall
-    in, so cleaning 100 TB stays a map-only job.  ``max_records_per_file`` caps
-    file size.
+    By default no shuffle is added: each task writes the partition folders its
+    rows fall in, so cleaning 100 TB stays a map-only job; input that arrives in
+    time order touches few folders per task.  ``rebalance=True`` first shuffles
+    rows by the partition columns with Spark's rebalance hint, which lets
+    adaptive execution split a hot folder over several tasks and pack small ones
+    together: fewer, fuller files for the price of one shuffle.
+    ``max_records_per_file`` caps file size either way.
     """
     cols = [by] if isinstance(by, str) else list(by)
+    if rebalance:
+        df = df.hint("rebalance", *cols)
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", max_records_per_file)
