@@ -27,14 +27,20 @@ from hackney.operators import aggregates as A
 from hackney.operators.cleaning import clean_trips
 from hackney.plans import reports as R
 from hackney.plans.common import CLEAN_TRIPS_CTE, DURATION_SQL, clean_trip_records
+from hackney.plans.quality import require_trip_schema
 from hackney.sources.files import load_report, read_parquet, write_partitioned_parquet
 from hackney.sources.tables import trip_records
 from hackney.sources.workspace import run_folder
 
 
-def store_clean_trips(raw: DataFrame, table_path: str) -> None:
-    """Clean ``raw`` and store it partitioned by pickup date, replacing the whole table."""
-    write_partitioned_parquet(clean_trips(raw), table_path, S.PICKUP_DATE)
+def store_clean_trips(raw: DataFrame, table_path: str, rebalance: bool = False) -> None:
+    """Clean ``raw`` and store it partitioned by pickup date, replacing the whole table.
+
+    The landed table's columns are checked first: a missing trip column stops the
+    job before anything is written.
+    """
+    require_trip_schema(raw)
+    write_partitioned_parquet(clean_trips(raw), table_path, S.PICKUP_DATE, rebalance=rebalance)
 
 
 def read_clean_table(spark: SparkSession, table_path: str) -> DataFrame:

@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hackney import schema as S
 from hackney.functions import text_parsing as P
@@ -86,14 +87,23 @@ class Landing:
     preview: DataFrame
 
 
-def ingest_csv_to_parquet(spark: SparkSession, csv_dir: str, parquet_dir: str, preview_rows: int = 20) -> Landing:
+def ingest_csv_to_parquet(
+    spark: SparkSession,
+    csv_dir: str,
+    parquet_dir: str,
+    preview_rows: int = 20,
+    schema: T.StructType | None = None,
+) -> Landing:
     """Land every CSV file of ``csv_dir`` as one Parquet table, all rows and columns, as text.
 
     Column names come from the header; values keep their exact text (spaces,
     case, long values); empty and missing trailing fields are NULL.  The output
     replaces any earlier one.  No schema-inference pass is made over the data.
+    With ``schema`` (text columns in file order) every file's header is checked
+    against it, so a file with reordered columns fails instead of landing
+    shifted values.
     """
-    write_parquet(read_csv(spark, csv_dir), parquet_dir)
+    write_parquet(read_csv(spark, csv_dir, schema), parquet_dir)
     landed = read_parquet(spark, parquet_dir)
     return Landing(landed, describe_schema(landed), landed.limit(preview_rows))
 
@@ -104,7 +114,7 @@ def nightly_trip_reports(spark: SparkSession, csv_dir: str, out_root: str) -> Da
     Outputs under ``out_root``: ``landed`` (Parquet), ``trips_clean`` (by pickup
     date), and each report under ``reports/`` and ``reports_archive/``.
     """
-    landing = ingest_csv_to_parquet(spark, csv_dir, f"{out_root}/landed")
+    landing = ingest_csv_to_parquet(spark, csv_dir, f"{out_root}/landed", schema=S.TEXT_SCHEMA)
     clean = store_clean_text(landing.table, f"{out_root}/trips_clean")
     sizes = []
     for name, build in R.REPORTS.items():

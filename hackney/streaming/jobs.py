@@ -84,12 +84,14 @@ def stream_ingest_csv(
 ) -> StreamingQuery:
     """Land CSV trip files as they appear in ``watched_dir``, each exactly once, into one Parquet table.
 
-    Files are read with a declared schema of 18 text columns and a header line;
-    values keep their exact text and empty fields are NULL.
+    Files are read with a declared schema of 18 text columns; each file's header
+    line is checked against it.  Values keep their exact text and empty fields
+    are NULL.
     """
     lines = (
         spark.readStream.schema(S.TEXT_SCHEMA)
         .option("header", True)
+        .option("enforceSchema", False)
         .option("maxFilesPerTrigger", files_per_batch)
         .csv(watched_dir)
     )

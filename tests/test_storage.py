@@ -145,3 +145,26 @@ def test_schema_check_stops_on_a_missing_column(spark, tables_root):
     assert rows["fare_amount"].found_type is None and rows["fare_amount"].ok is False
     assert rows["trip_id"].ok is True
     assert rows["Extra_Col"].expected_type is None and rows["Extra_Col"].found_type == "int"
+
+
+def test_landing_with_a_schema_rejects_a_reordered_header(spark, scratch):
+    from pyspark.sql import types as T
+
+    src = f"{scratch}/csv"
+    os.makedirs(src)
+    with open(f"{src}/a.csv", "w") as f:
+        f.write("x,y\n1,2\n")
+    with open(f"{src}/b.csv", "w") as f:
+        f.write("y,x\n3,4\n")
+    schema = T.StructType([T.StructField("x", T.StringType()), T.StructField("y", T.StringType())])
+    with pytest.raises(Exception):
+        TXT.ingest_csv_to_parquet(spark, src, f"{scratch}/landed", schema=schema)
+
+
+def test_storing_a_table_without_trip_columns_writes_nothing(spark, tables_root, scratch):
+    from hackney.plans.quality import SchemaMismatch
+
+    raw = trip_records(spark, f"{tables_root}/sf0.001").drop("trip_distance")
+    with pytest.raises(SchemaMismatch):
+        CT.store_clean_trips(raw, f"{scratch}/table")
+    assert not os.path.exists(f"{scratch}/table")
