@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from hackney import schema as S
 from hackney.functions import text_parsing as P
-from hackney.operators.cleaning import clean_trips
+from hackney.operators.cleaning import clean_condition, clean_trips
 from hackney.plans import reports as R
 from hackney.plans.clean_table import describe_schema
 from hackney.sources.files import read_csv, read_parquet, write_parquet, write_partitioned_parquet
@@ -72,6 +72,56 @@ def text_parse_failures(text: DataFrame) -> DataFrame:
     return counts.select(F.expr(f"stack({len(fields)}, {stack}) AS (column_name, empty_count, bad_count)"))
 
 
+def line_content(fields: list[str] = S.TEXT_FIELDS) -> Column:
+    """A line's exact content as one value: a missing trailing field differs from an empty one."""
+    return F.to_json(F.struct(*fields))
+
+
+def repeated_lines(text: DataFrame) -> DataFrame:
+    """Lines that repeat an earlier line of the same file word for word, with the line they repeat.
+
+    Identical lines are grouped by file and content with a partial aggregate
+    (a line repeated a million times still leaves one row per task), and each
+    repeat is matched to its group's first line by an equi-join on that key;
+    adaptive execution splits a heavily repeated key across tasks.
+    """
+    keyed = text.select(S.SOURCE_FILE, "line_no", line_content().alias("_content"))
+    firsts = (
+        keyed.groupBy(S.SOURCE_FILE, "_content")
+        .agg(F.min("line_no").alias("first_line_no"), F.count(F.lit(1)).alias("_copies"))
+        .where(F.col("_copies") > 1)
+    )
+    return (
+        keyed.join(firsts, [S.SOURCE_FILE, "_content"])
+        .where(F.col("line_no") > F.col("first_line_no"))
+        .select(S.SOURCE_FILE, "line_no", "first_line_no")
+        .orderBy(S.SOURCE_FILE, "line_no")
+    )
+
+
+def text_feed_balance(text: DataFrame) -> DataFrame:
+    """Per source file: lines, lines that clean into trips, lines without a parsable pickup, and repeated lines.
+
+    One scan: parsing and the cleaning rule are evaluated per line and counted
+    in the same aggregate; repeats are counted from ``repeated_lines``.
+    """
+    parsed = parse_trip_text(text)
+    counts = parsed.groupBy(S.SOURCE_FILE).agg(
+        F.count(F.lit(1)).alias("line_count"),
+        F.count(F.when(F.coalesce(clean_condition(), F.lit(False)), 1)).alias("clean_count"),
+        F.count(F.when(F.col(S.PICKUP).isNull(), 1)).alias("bad_pickup_count"),
+    )
+    repeats = repeated_lines(text).groupBy(S.SOURCE_FILE).agg(F.count(F.lit(1)).alias("repeated_line_count"))
+    return (
+        counts.join(repeats, S.SOURCE_FILE, "left")
+        .select(
+            S.SOURCE_FILE, "line_count", "clean_count", "bad_pickup_count",
+            F.coalesce("repeated_line_count", F.lit(0)).alias("repeated_line_count"),
+        )
+        .orderBy(S.SOURCE_FILE)
+    )
+
+
 def store_clean_text(text: DataFrame, table_path: str) -> DataFrame:
     """Clean parsed lines, store them partitioned by pickup date (replacing the table), read back."""
     write_partitioned_parquet(clean_trip_text(text), table_path, S.PICKUP_DATE)
@@ -131,6 +181,14 @@ def run_clean_trip_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store_clean_text(trip_text(spark, tables_dir), path).select(*CLEAN_TEXT_COLUMNS)
 
 
+def run_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return repeated_lines(trip_text(spark, tables_dir))
+
+
+def run_text_feed_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return text_feed_balance(trip_text(spark, tables_dir))
+
+
 def run_text_parse_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
     return text_parse_failures(trip_text(spark, tables_dir))
 
@@ -195,3 +253,31 @@ def _failure_rows() -> str:
 
 
 TEXT_PARSE_FAILURES_SQL = _failure_rows()
+
+
+_ALL_FIELDS = ", ".join(S.TEXT_FIELDS)
+
+REPEATED_LINES_SQL = f"""
+WITH firsts AS (
+  SELECT source_file, line_no, min(line_no) OVER (PARTITION BY source_file, {_ALL_FIELDS}) AS first_line_no
+  FROM trip_text
+)
+SELECT source_file, line_no, first_line_no FROM firsts WHERE line_no > first_line_no ORDER BY 1, 2
+"""
+
+TEXT_FEED_BALANCE_SQL = f"""
+WITH parsed AS (
+{PARSED_TRIP_TEXT_SQL}
+),
+counts AS (
+  SELECT source_file, count(*) AS line_count,
+         count(*) FILTER (WHERE tpep_pickup_datetime IS NOT NULL AND trip_distance > 0 AND fare_amount > 0) AS clean_count,
+         count(*) FILTER (WHERE tpep_pickup_datetime IS NULL) AS bad_pickup_count
+  FROM parsed GROUP BY 1
+),
+repeats AS (
+  SELECT source_file, count(*) AS repeated_line_count FROM ({REPEATED_LINES_SQL.strip().rsplit("ORDER BY", 1)[0]}) GROUP BY 1
+)
+SELECT c.source_file, c.line_count, c.clean_count, c.bad_pickup_count, coalesce(r.repeated_line_count, 0) AS repeated_line_count
+FROM counts c LEFT JOIN repeats r USING (source_file) ORDER BY 1
+"""

@@ -87,6 +87,20 @@ def avg_speed_by_hour(trips: DataFrame, lo: float = 0.0, hi: float = 240.0) -> D
     )
 
 
+def fare_per_minute_by_hour(trips: DataFrame, lo: float = 0.0, hi: float = 240.0) -> DataFrame:
+    """Per pickup hour: trips lasting strictly between lo and hi minutes and their mean fare per minute.
+
+    Time-based metering shows here: in slow traffic the fare per minute falls
+    while the fare per mile rises.
+    """
+    kept = C.duration_between(trips, lo, hi)
+    return (
+        kept.groupBy(S.PICKUP_HOUR)
+        .agg(_trip_count(), F.avg(TF.ratio(S.FARE, "duration_minutes")).alias("avg_fare_per_minute"))
+        .orderBy(S.PICKUP_HOUR)
+    )
+
+
 def passenger_count_by_hour(trips: DataFrame) -> DataFrame:
     """Mean party size per pickup hour over occupied trips."""
     return (
@@ -314,6 +328,10 @@ def run_avg_speed_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     return avg_speed_by_hour(clean_trip_records(spark, tables_dir))
 
 
+def run_fare_per_minute_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fare_per_minute_by_hour(clean_trip_records(spark, tables_dir))
+
+
 def run_passenger_count_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     return passenger_count_by_hour(clean_trip_records(spark, tables_dir))
 
@@ -436,6 +454,12 @@ SELECT pickup_hour, count(*) AS trip_count, avg(trip_distance / (m / 60.0)) AS a
 FROM kept WHERE m > 0 AND m < 240 GROUP BY pickup_hour ORDER BY pickup_hour
 """
 
+FARE_PER_MINUTE_BY_HOUR_SQL = CLEAN_TRIPS_CTE + f"""
+, kept AS (SELECT pickup_hour, fare_amount, {DURATION_SQL} AS m FROM clean)
+SELECT pickup_hour, count(*) AS trip_count, avg(fare_amount / m) AS avg_fare_per_minute
+FROM kept WHERE m > 0 AND m < 240 GROUP BY pickup_hour ORDER BY pickup_hour
+"""
+
 PASSENGER_COUNT_BY_HOUR_SQL = CLEAN_TRIPS_CTE + """
 SELECT pickup_hour, count(*) AS trip_count, avg(passenger_count) AS avg_passengers
 FROM clean WHERE passenger_count >= 1 GROUP BY pickup_hour ORDER BY pickup_hour

@@ -10,7 +10,7 @@ NULL attributes.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hackney import schema as S
@@ -86,6 +86,50 @@ def unmatched_zone_trips(raw: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
+def airport_trip_summary(trips: DataFrame, zones: DataFrame, service: str = "Airport") -> DataFrame:
+    """Per pickup date: trips from or to a zone of the given service class, their mean fare and tolls.
+
+    The lookup's zones of that class are broadcast (after a size check) and
+    left-joined on both ends, so the trips are filtered without a shuffle.
+    """
+    marked = zones.where(F.col("service_zone") == service).select(F.col("zone_id"), F.lit(True).alias("_hit"))
+    side = bounded_broadcast(marked)
+    flagged = (
+        trips.join(side.withColumnsRenamed({"zone_id": "_pz", "_hit": "_from"}), F.col(S.PICKUP_ZONE) == F.col("_pz"), "left")
+        .join(side.withColumnsRenamed({"zone_id": "_dz", "_hit": "_to"}), F.col(S.DROPOFF_ZONE) == F.col("_dz"), "left")
+        .where(F.col("_from").isNotNull() | F.col("_to").isNotNull())
+    )
+    return (
+        flagged.groupBy(S.PICKUP_DATE)
+        .agg(
+            F.count(F.lit(1)).alias("trip_count"),
+            F.count(F.when(F.col("_from").isNotNull(), 1)).alias("from_airport_count"),
+            F.count(F.when(F.col("_to").isNotNull(), 1)).alias("to_airport_count"),
+            F.avg(S.FARE).alias("avg_fare"),
+            F.avg("tolls_amount").alias("avg_tolls"),
+        )
+        .orderBy(S.PICKUP_DATE)
+    )
+
+
+def zone_revenue_share_by_borough(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Per district and pickup zone: trips, revenue and the zone's percent of its district's revenue.
+
+    Trips are aggregated by zone first; the share is a window over those zone
+    rows within each district (at most a few hundred rows), never over trips.
+    """
+    per_zone = trips.where(F.col(S.PICKUP_ZONE).isNotNull()).groupBy(S.PICKUP_ZONE).agg(
+        F.count(F.lit(1)).alias("trip_count"), F.sum(S.TOTAL).alias("total_revenue")
+    )
+    named = attach_zone_attributes(per_zone, zones, S.PICKUP_ZONE, {"borough": "borough"})
+    district_total = F.sum("total_revenue").over(Window.partitionBy("borough"))
+    return (
+        named.withColumn("revenue_percent", F.round(F.try_divide(F.col("total_revenue"), district_total) * 100.0, 2))
+        .select("borough", S.PICKUP_ZONE, "trip_count", "total_revenue", "revenue_percent")
+        .orderBy("borough", S.PICKUP_ZONE)
+    )
+
+
 def run_borough_pair_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return borough_pair_flows(clean_trip_records(spark, tables_dir), taxi_zones(spark, tables_dir))
 
@@ -98,6 +142,14 @@ def run_top_pickup_zones_named(spark: SparkSession, tables_dir: str) -> DataFram
     return top_pickup_zones_named(clean_trip_records(spark, tables_dir), taxi_zones(spark, tables_dir))
 
 
+def run_airport_trip_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return airport_trip_summary(clean_trip_records(spark, tables_dir), taxi_zones(spark, tables_dir))
+
+
+def run_zone_revenue_share_by_borough(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return zone_revenue_share_by_borough(clean_trip_records(spark, tables_dir), taxi_zones(spark, tables_dir))
+
+
 def run_unmatched_zone_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     return unmatched_zone_trips(trip_records(spark, tables_dir), taxi_zones(spark, tables_dir))
 
@@ -137,3 +189,29 @@ SELECT side, zone, count(*) AS trip_count FROM sides
 WHERE zone IS NULL OR zone NOT IN (SELECT zone_id FROM taxi_zones WHERE zone_id IS NOT NULL)
 GROUP BY 1, 2 ORDER BY 1, 2
 """
+
+AIRPORT_TRIP_SUMMARY_SQL = CLEAN_TRIPS_CTE + """
+, airport AS (SELECT zone_id FROM taxi_zones WHERE service_zone = 'Airport'),
+flagged AS (
+  SELECT c.*, c.pickup_zone IN (SELECT zone_id FROM airport) AS from_airport,
+         c.dropoff_zone IN (SELECT zone_id FROM airport) AS to_airport
+  FROM clean c
+)
+SELECT pickup_date, count(*) AS trip_count,
+       count(*) FILTER (WHERE from_airport) AS from_airport_count,
+       count(*) FILTER (WHERE to_airport) AS to_airport_count,
+       avg(fare_amount) AS avg_fare, avg(tolls_amount) AS avg_tolls
+FROM flagged WHERE coalesce(from_airport, false) OR coalesce(to_airport, false)
+GROUP BY 1 ORDER BY 1
+"""
+
+ZONE_REVENUE_SHARE_BY_BOROUGH_SQL = CLEAN_TRIPS_CTE + """
+, per_zone AS (
+  SELECT pickup_zone, count(*) AS trip_count, sum(total_amount) AS total_revenue
+  FROM clean WHERE pickup_zone IS NOT NULL GROUP BY 1
+)
+SELECT z.borough, p.pickup_zone, p.trip_count, p.total_revenue,
+       round(p.total_revenue * 100.0 / sum(p.total_revenue) OVER (PARTITION BY z.borough), 2) AS revenue_percent
+FROM per_zone p LEFT JOIN taxi_zones z ON p.pickup_zone = z.zone_id
+ORDER BY 1, 2
+"""
