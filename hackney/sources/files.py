@@ -90,6 +90,11 @@ def write_partitioned_parquet(
     writer.partitionBy(*cols).parquet(path)
 
 
+def rows_to_table(spark: SparkSession, records: Sequence[tuple], schema: T.StructType | str) -> DataFrame:
+    """A small table from driver-side records (timings, schema listings), with a declared schema."""
+    return spark.createDataFrame(list(records), schema)
+
+
 def publish_report(report: DataFrame, paths: Sequence[str]) -> DataFrame:
     """Publish a small report as single-file CSV to every path in ``paths``.
 

@@ -38,13 +38,17 @@ LINES = [
 ]
 
 
-@pytest.fixture(scope="module")
-def trips(spark, tmp_path_factory):
+@pytest.fixture(scope="module", params=["true", "false"], ids=["ansi", "no-ansi"])
+def trips(spark, tmp_path_factory, request):
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", request.param)
     folder = tmp_path_factory.mktemp("edge")
     (folder / "trips.csv").write_text(",".join(FIELDS) + "\n" + "\n".join(LINES) + "\n")
     text = spark.read.option("header", True).schema(", ".join(f"{c} string" for c in FIELDS)).csv(str(folder))
-    clean = clean_trip_text(text).withColumn("pickup_zone", F.col("pickup_zone").cast("int"))
-    return clean.cache()
+    clean = clean_trip_text(text).withColumn("pickup_zone", F.col("pickup_zone").cast("int")).cache()
+    yield clean
+    clean.unpersist()
+    spark.conf.set("spark.sql.ansi.enabled", before)
 
 
 def rows(df):

@@ -76,9 +76,14 @@ def test_blank(spark, text, blank):
     assert _parse(spark, P.is_blank, [text]) == [blank]
 
 
-def test_parsing_never_fails_under_ansi_mode(spark):
-    spark.conf.set("spark.sql.ansi.enabled", "true")
-    junk = ["9" * 400, "2016-13-45 99:99:99", "-" * 50, "Ｙ", "1e999"]
-    assert len(_parse(spark, P.parse_number, junk)) == len(junk)
-    assert _parse(spark, P.parse_time, junk) == [None] * len(junk)
-    assert _parse(spark, P.parse_integer, junk) == [None] * len(junk)
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_parsing_never_fails(spark, ansi):
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        junk = ["9" * 400, "2016-13-45 99:99:99", "-" * 50, "Ｙ", "1e999"]
+        assert len(_parse(spark, P.parse_number, junk)) == len(junk)
+        assert _parse(spark, P.parse_time, junk) == [None] * len(junk)
+        assert _parse(spark, P.parse_integer, junk) == [None] * len(junk)
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
