@@ -15,5 +15,3 @@ Layout:
 * ``hackney.plans``      the batch jobs and reports
 * ``hackney.streaming``  Structured Streaming versions of the jobs
 """
-
-__all__ = ["schema"]

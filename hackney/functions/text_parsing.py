@@ -48,9 +48,3 @@ def is_blank(text: str | Column) -> Column:
     """True for NULL, empty or white-space-only text."""
     c = _c(text)
     return c.isNull() | c.rlike(BLANK_PATTERN)
-
-
-def empty_as_null(text: str | Column) -> Column:
-    """Empty text becomes NULL; anything else, white space included, is kept as is."""
-    c = _c(text)
-    return F.when(c != F.lit(""), c)

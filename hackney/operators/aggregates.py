@@ -31,9 +31,9 @@ def mean_by(df: DataFrame, keys: Keys, value: str, alias: str) -> DataFrame:
 def mean_ratio(num: str | Column, den: str | Column, scale: float = 1.0, digits: int | None = 2) -> Column:
     """Mean of per-row ratios ``num / den`` (not a ratio of sums), scaled and rounded."""
     m = F.avg(TF.ratio(num, den))
-    if scale != 1.0:
-        m = m * F.lit(scale)
-    return F.round(m, digits) if digits is not None else m
+    if digits is None:
+        return m * F.lit(scale) if scale != 1.0 else m
+    return TF.scale_and_round(m, scale, digits)
 
 
 def count_by(df: DataFrame, keys: Keys, alias: str = "trip_count") -> DataFrame:

@@ -26,11 +26,6 @@ def bounded_broadcast(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) ->
     return F.broadcast(lookup) if rows <= max_rows else lookup
 
 
-def unique_lookup(lookup: DataFrame, key: str) -> DataFrame:
-    """One row per non-NULL key (the first seen), so a join never multiplies rows."""
-    return lookup.where(F.col(key).isNotNull()).dropDuplicates([key])
-
-
 def attach_zone_attributes(
     df: DataFrame,
     zones: DataFrame,

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hackney.schema import ZONE_SCHEMA
+
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
@@ -29,5 +31,5 @@ def trip_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def taxi_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The zone lookup: ``zone_id``, ``borough``, ``zone_name``, ``service_zone``."""
-    return read_table(spark, tables_dir, "taxi_zones")
+    """The zone lookup: ``zone_id``, ``borough``, ``zone_name``, ``service_zone``, with declared types."""
+    return spark.read.schema(ZONE_SCHEMA).parquet(table_path(tables_dir, "taxi_zones"))
