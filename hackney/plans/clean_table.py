@@ -33,7 +33,7 @@ from hackney.sources.tables import trip_records
 from hackney.sources.workspace import run_folder
 
 
-def store_clean_trips(raw: DataFrame, table_path: str, rebalance: bool = False) -> None:
+def store_clean_trips(raw: DataFrame, table_path: str, rebalance: bool | None = None) -> None:
     """Clean ``raw`` and store it partitioned by pickup date, replacing the whole table.
 
     The landed table's columns are checked first: a missing trip column stops the

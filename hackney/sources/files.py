@@ -69,19 +69,24 @@ def write_partitioned_parquet(
     path: str,
     by: str | Sequence[str],
     max_records_per_file: int | None = 5_000_000,
-    rebalance: bool = False,
+    rebalance: bool | None = None,
 ) -> None:
     """Write a Parquet table with one folder per value of ``by``, replacing the whole table.
 
-    By default no shuffle is added: each task writes the partition folders its
-    rows fall in, so cleaning 100 TB stays a map-only job; input that arrives in
-    time order touches few folders per task.  ``rebalance=True`` first shuffles
-    rows by the partition columns with Spark's rebalance hint, which lets
-    adaptive execution split a hot folder over several tasks and pack small ones
-    together: fewer, fuller files for the price of one shuffle.
-    ``max_records_per_file`` caps file size either way.
+    Map-only (``rebalance=False``): each task writes the partition folders its
+    rows fall in, so cleaning 100 TB moves no row across the network; input that
+    arrives in time order touches few folders per task.  Rebalanced
+    (``rebalance=True``): rows are first shuffled by the partition columns with
+    Spark's rebalance hint, which lets adaptive execution split a hot folder over
+    several tasks and pack small ones together, for fewer, fuller files at the
+    price of one shuffle.  By default (``None``) the write is map-only unless the
+    input arrives in fewer tasks than the cluster has cores, where a single task
+    would otherwise write every folder alone.  ``max_records_per_file`` caps file
+    size either way.
     """
     cols = [by] if isinstance(by, str) else list(by)
+    if rebalance is None:
+        rebalance = df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism
     if rebalance:
         df = df.hint("rebalance", *cols)
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
