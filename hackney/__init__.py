@@ -3,7 +3,7 @@
 The package lands raw taxi-meter feeds (typed Parquet or CSV text), cleans them,
 stores them partitioned by pickup date and publishes reports on fares,
 distances, tips, party sizes, durations, zones and data quality.  Every job is a
-plain ``DataFrame -> DataFrame`` function or a thin driver around Spark's own
+plain ``DataFrame -> DataFrame`` function or a thin job around Spark's own
 readers and writers, so Catalyst plans the work and the caller owns the session.
 
 Layout:
