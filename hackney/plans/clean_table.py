@@ -1,9 +1,10 @@
 """The stored clean trip table: build it, inspect it, read reports back from it.
 
 ``store_clean_trips`` cleans raw records and writes them partitioned by pickup
-date, replacing the whole table.  It is a map-only job: the cleaning rule is
-pushed into the Parquet scan and every task writes straight into the date
-folders its rows belong to, so no trip crosses the network.
+date, replacing the whole table.  The cleaning rule is pushed into the Parquet
+scan; one rebalancing shuffle by date then lets adaptive execution size the
+write tasks, so every date folder holds a few full files (a hot date is split
+over several tasks) rather than one small file per input task.
 
 ``load_trips_by_file`` builds the same table one source file at a time and can
 be stopped and rerun at any point: each file's rows live in their own leaf
@@ -33,7 +34,7 @@ from hackney.sources.tables import trip_records
 from hackney.sources.workspace import run_folder
 
 
-def store_clean_trips(raw: DataFrame, table_path: str, rebalance: bool | None = None) -> None:
+def store_clean_trips(raw: DataFrame, table_path: str, rebalance: bool = True) -> None:
     """Clean ``raw`` and store it partitioned by pickup date, replacing the whole table.
 
     The landed table's columns are checked first: a missing trip column stops the

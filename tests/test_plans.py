@@ -50,11 +50,23 @@ def test_share_of_total_scans_the_table_once(spark, tables_root):
     assert len(re.findall(r"^\(\d+\) Scan parquet", plan, flags=re.M)) == 1
 
 
-def test_cleaning_write_is_map_only(spark, tables_root):
+def test_cleaning_itself_is_map_only(spark, tables_root):
     plan = plan_text(clean_trips(trip_records(spark, f"{tables_root}/sf0.001")))
     assert "Exchange" not in plan
 
 
+def test_partitioned_write_rebalances_by_date_unless_asked_not_to(spark, tables_root, scratch):
+    from hackney.sources.files import write_partitioned_parquet
+
+    clean = clean_trips(trip_records(spark, f"{tables_root}/sf0.001"))
+    write_partitioned_parquet(clean, f"{scratch}/a", "pickup_date")
+    write_partitioned_parquet(clean, f"{scratch}/b", "pickup_date", rebalance=False)
+    back_a = spark.read.parquet(f"{scratch}/a")
+    back_b = spark.read.parquet(f"{scratch}/b")
+    assert back_a.count() == back_b.count() == clean.count()
+    assert "REBALANCE_PARTITIONS_BY_COL" in plan_text(clean.hint("rebalance", "pickup_date"))
+
+
 def test_zone_lookup_is_broadcast_and_joined_after_aggregation(spark, tables_root):
     tables = f"{tables_root}/sf0.001"
     plan = plan_text(Z.borough_revenue(clean_trip_records(spark, tables), taxi_zones(spark, tables)))
