@@ -51,15 +51,21 @@ def file_month_number(name: str | Column = S.SOURCE_FILE) -> Column:
     return F.when(year != "", year.cast("int") * F.lit(12) + month.cast("int") - F.lit(1))
 
 
-def whole_seconds_between(start: str | Column, end: str | Column) -> Column:
-    """Seconds from ``start`` to ``end``, each end first cut down to the whole second.
+def epoch_seconds(ts: str | Column) -> Column:
+    """Whole seconds from 1970-01-01 00:00:00 to a wall-clock time, cut down (floored) to the second.
 
-    ``date_trunc`` floors (also before 1970), and ``timestamp_diff`` on
-    ``timestamp_ntz`` counts wall-clock seconds without any zone shift.
+    ``timestamp_ntz - timestamp_ntz`` is a day-time interval computed without any
+    time zone, so the result is the same in every session zone, also for times
+    inside a daylight-saving gap; flooring the exact decimal seconds also cuts
+    times before 1970 down rather than toward zero.
     """
-    return F.timestamp_diff(
-        "SECOND", F.date_trunc("second", col(start)), F.date_trunc("second", col(end))
-    )
+    since_epoch = col(ts) - F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.floor(since_epoch.cast("interval second").cast("decimal(24,6)")).cast("bigint")
+
+
+def whole_seconds_between(start: str | Column, end: str | Column) -> Column:
+    """Seconds from ``start`` to ``end``, each end first cut down to the whole second."""
+    return epoch_seconds(end) - epoch_seconds(start)
 
 
 def duration_minutes(start: str | Column = S.PICKUP, end: str | Column = S.DROPOFF) -> Column:

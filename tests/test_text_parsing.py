@@ -87,3 +87,28 @@ def test_parsing_never_fails(spark, ansi):
         assert _parse(spark, P.parse_integer, junk) == [None] * len(junk)
     finally:
         spark.conf.set("spark.sql.ansi.enabled", before)
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York", "Europe/Berlin"])
+def test_durations_are_wall_clock_in_every_session_zone(spark, zone):
+    from pyspark.sql import functions as F
+
+    from hackney.functions import trip_fields as TF
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        pairs = [
+            ("2016-03-13 01:55:00.9", "2016-03-13 02:30:00.1", 2100),  # end inside a spring-forward gap
+            ("2016-03-27 02:30:00", "2016-03-27 03:40:00", 4200),
+            ("2016-11-06 01:30:00", "2016-11-06 01:40:00.5", 600),
+            ("1969-12-31 23:59:59.5", "1970-01-01 00:00:00.2", 1),  # each end floored before subtracting
+            ("2016-01-01 00:00:00.9", "2015-12-31 23:59:59.1", -1),
+        ]
+        df = spark.createDataFrame([(a, b) for a, b, _ in pairs], "a string, b string").select(
+            F.col("a").cast("timestamp_ntz").alias("a"), F.col("b").cast("timestamp_ntz").alias("b")
+        )
+        got = [r[0] for r in df.select(TF.whole_seconds_between("a", "b")).collect()]
+        assert got == [want for _, _, want in pairs]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
