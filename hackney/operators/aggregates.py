@@ -97,8 +97,10 @@ def take_prefix(df: DataFrame, n: int) -> DataFrame:
     partition, one small aggregate counts rows per partition, and a window over
     those per-partition counts (one row per input partition) gives each partition
     its offset.  Rows with ``offset + position < n`` are kept, in their own
-    partitions.  The scan and its partitioning are deterministic, so a lost task
-    recomputes the same rows.
+    partitions.  Per-partition counts do not depend on row order, so even where
+    a recomputed partition (after a lost task, or behind a shuffle) yields its
+    rows in another order, exactly ``min(n, rows)`` rows are kept, each a row of
+    the input; over a plain scan the same rows are kept every time.
     """
     low_bits = (1 << 33) - 1
     tagged = df.withColumn("_row_id", F.monotonically_increasing_id()).withColumns(

@@ -145,6 +145,10 @@ def load_trips_by_file(
     ledger.  A stop at any point is repaired by running again: a file whose load
     was cut short is not in the ledger, so it is loaded again and its partial
     leaves are replaced.  Returns the files loaded by this call.
+
+    Each load filters ``raw`` by ``source_file``; on a landed table whose Parquet
+    files follow the source files, row-group statistics skip every other file's
+    data, so a load reads about one file's worth of rows.
     """
     spark = raw.sparkSession
     if files is None:
