@@ -69,6 +69,31 @@ def late_arrivals_by_file(raw: DataFrame) -> DataFrame:
     )
 
 
+def late_record_lag(raw: DataFrame) -> DataFrame:
+    """Per monthly source file: its records from earlier months and how many days before the file's month they lie.
+
+    The lag is the number of days from a record's pickup date to the first day
+    of the file's month; clock faults years back show as very large lags.
+    """
+    year = F.regexp_extract(F.col(S.SOURCE_FILE), r"(\d{4})-(\d{2})", 1)
+    month = F.regexp_extract(F.col(S.SOURCE_FILE), r"(\d{4})-(\d{2})", 2)
+    month_start = F.make_date(year.cast("int"), month.cast("int"), F.lit(1))
+    lag = F.datediff(month_start, TF.pickup_date())
+    late = raw.where(TF.month_number(S.PICKUP) < TF.file_month_number(S.SOURCE_FILE))
+    return (
+        late.withColumn("_lag", lag)
+        .groupBy(S.SOURCE_FILE)
+        .agg(
+            F.count(F.lit(1)).alias("late_count"),
+            F.count(F.when(F.col("_lag") <= 7, 1)).alias("within_7_days"),
+            F.count(F.when(F.col("_lag") <= 31, 1)).alias("within_31_days"),
+            F.min("_lag").alias("min_lag_days"),
+            F.max("_lag").alias("max_lag_days"),
+        )
+        .orderBy(S.SOURCE_FILE)
+    )
+
+
 def total_amount_mismatches(raw: DataFrame, tolerance: float = CENT_TOLERANCE) -> DataFrame:
     """Records whose total differs from fare + surcharges + tax + tip + tolls by more than ``tolerance``."""
     parts = ["fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "improvement_surcharge", S.TOTAL]
@@ -151,6 +176,10 @@ def run_late_arrivals_by_file(spark: SparkSession, tables_dir: str) -> DataFrame
     return late_arrivals_by_file(trip_records(spark, tables_dir))
 
 
+def run_late_record_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return late_record_lag(trip_records(spark, tables_dir))
+
+
 def run_total_amount_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return total_amount_mismatches(trip_records(spark, tables_dir))
 
@@ -236,3 +265,21 @@ SELECT coalesce(e.column_name, f.column_name) AS column_name, e.expected_type, f
 FROM expected e FULL OUTER JOIN found f ON lower(e.column_name) = lower(f.column_name)
 """
 )
+
+LATE_RECORD_LAG_SQL = """
+WITH m AS (
+  SELECT source_file, CAST(tpep_pickup_datetime AS DATE) AS pickup_date,
+         year(tpep_pickup_datetime) * 12 + month(tpep_pickup_datetime) - 1 AS row_month,
+         CAST(regexp_extract(source_file, '(\\d{4})-(\\d{2})', 1) AS INTEGER) AS fy,
+         CAST(regexp_extract(source_file, '(\\d{4})-(\\d{2})', 2) AS INTEGER) AS fm
+  FROM trip_records
+), late AS (
+  SELECT source_file, date_diff('day', pickup_date, make_date(fy, fm, 1)) AS lag
+  FROM m WHERE row_month < fy * 12 + fm - 1
+)
+SELECT source_file, count(*) AS late_count,
+       count(*) FILTER (WHERE lag <= 7) AS within_7_days,
+       count(*) FILTER (WHERE lag <= 31) AS within_31_days,
+       CAST(min(lag) AS INTEGER) AS min_lag_days, CAST(max(lag) AS INTEGER) AS max_lag_days
+FROM late GROUP BY 1 ORDER BY 1
+"""

@@ -294,6 +294,25 @@ def duration_anomalies_by_date(trips: DataFrame, long_minutes: float = 240.0) ->
     )
 
 
+def vendor_duration_faults(trips: DataFrame, long_minutes: float = 240.0) -> DataFrame:
+    """Per meter vendor and pickup hour: trips, clock faults (zero or negative durations, missing drop-offs) and mean normal duration.
+
+    Faults concentrated in one vendor point at its meters' clocks rather than at
+    traffic.  The mean covers durations strictly between 0 and ``long_minutes``.
+    """
+    m = TF.duration_minutes()
+    return (
+        trips.groupBy("vendor_id", S.PICKUP_HOUR)
+        .agg(
+            _trip_count(),
+            F.count(F.when(m <= 0, 1)).alias("nonpositive_count"),
+            F.count(F.when(F.col(S.DROPOFF).isNull(), 1)).alias("missing_dropoff_count"),
+            F.avg(F.when((m > 0) & (m < long_minutes), m)).alias("mean_minutes"),
+        )
+        .orderBy("vendor_id", S.PICKUP_HOUR)
+    )
+
+
 def distinct_pickup_dates(trips: DataFrame) -> DataFrame:
     """Every distinct pickup date."""
     return trips.select(S.PICKUP_DATE).distinct().orderBy(S.PICKUP_DATE)
@@ -412,6 +431,10 @@ def run_duration_anomalies_by_date(spark: SparkSession, tables_dir: str) -> Data
     return duration_anomalies_by_date(clean_trip_records(spark, tables_dir))
 
 
+def run_vendor_duration_faults(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return vendor_duration_faults(clean_trip_records(spark, tables_dir))
+
+
 def run_distinct_pickup_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return distinct_pickup_dates(clean_trip_records(spark, tables_dir))
 
@@ -597,6 +620,15 @@ SELECT pickup_date, count(*) AS trip_count,
 FROM d GROUP BY 1 ORDER BY 1
 """
 
+VENDOR_DURATION_FAULTS_SQL = CLEAN_TRIPS_CTE + f"""
+, d AS (SELECT vendor_id, pickup_hour, tpep_dropoff_datetime, {DURATION_SQL} AS m FROM clean)
+SELECT vendor_id, pickup_hour, count(*) AS trip_count,
+       count(*) FILTER (WHERE m <= 0) AS nonpositive_count,
+       count(*) FILTER (WHERE tpep_dropoff_datetime IS NULL) AS missing_dropoff_count,
+       avg(m) FILTER (WHERE m > 0 AND m < 240) AS mean_minutes
+FROM d GROUP BY 1, 2 ORDER BY 1, 2
+"""
+
 DISTINCT_PICKUP_DATES_SQL = CLEAN_TRIPS_CTE + """
 SELECT DISTINCT pickup_date FROM clean ORDER BY 1
 """

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hackney import schema as S
+from hackney.functions import trip_fields as TF
 from hackney.operators.lookup import attach_zone_attributes, bounded_broadcast
 from hackney.plans.common import CLEAN_TRIPS_CTE, clean_trip_records
 from hackney.plans.trip_reports import top_pickup_zones
@@ -130,6 +131,32 @@ def zone_revenue_share_by_borough(trips: DataFrame, zones: DataFrame) -> DataFra
     )
 
 
+def tip_percent_by_borough_pair(trips: DataFrame, zones: DataFrame, card_payment: int = 1) -> DataFrame:
+    """Card trips and their mean per-trip tip percent of fare between each pickup and drop-off district.
+
+    Only card tips are recorded, so only card payments with a recorded,
+    non-negative tip count.  Sums and counts of the per-trip ratio are taken per
+    zone pair first, named, and combined per district pair, so the mean is the
+    mean of per-trip ratios.
+    """
+    card = trips.where((F.col("payment_type") == card_payment) & (F.col(S.TIP) >= 0))
+    pairs = card.groupBy(S.PICKUP_ZONE, S.DROPOFF_ZONE).agg(
+        F.count(F.lit(1)).alias("trip_count"),
+        F.sum(TF.ratio(S.TIP, S.FARE)).alias("_ratio_sum"),
+        F.count(TF.ratio(S.TIP, S.FARE)).alias("_ratio_n"),
+    )
+    named = attach_zone_attributes(pairs, zones, S.PICKUP_ZONE, {"borough": "pickup_borough"})
+    named = attach_zone_attributes(named, zones, S.DROPOFF_ZONE, {"borough": "dropoff_borough"})
+    return (
+        named.groupBy("pickup_borough", "dropoff_borough")
+        .agg(
+            F.sum("trip_count").alias("trip_count"),
+            F.round(F.try_divide(F.sum("_ratio_sum"), F.sum("_ratio_n")) * 100.0, 2).alias("avg_tip_percent"),
+        )
+        .orderBy("pickup_borough", "dropoff_borough")
+    )
+
+
 def run_borough_pair_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return borough_pair_flows(clean_trip_records(spark, tables_dir), taxi_zones(spark, tables_dir))
 
@@ -150,6 +177,10 @@ def run_zone_revenue_share_by_borough(spark: SparkSession, tables_dir: str) -> D
     return zone_revenue_share_by_borough(clean_trip_records(spark, tables_dir), taxi_zones(spark, tables_dir))
 
 
+def run_tip_percent_by_borough_pair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tip_percent_by_borough_pair(clean_trip_records(spark, tables_dir), taxi_zones(spark, tables_dir))
+
+
 def run_unmatched_zone_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     return unmatched_zone_trips(trip_records(spark, tables_dir), taxi_zones(spark, tables_dir))
 
@@ -215,3 +246,13 @@ SELECT z.borough, p.pickup_zone, p.trip_count, p.total_revenue,
 FROM per_zone p LEFT JOIN taxi_zones z ON p.pickup_zone = z.zone_id
 ORDER BY 1, 2
 """
+
+TIP_PERCENT_BY_BOROUGH_PAIR_SQL = CLEAN_TRIPS_CTE + """
+SELECT pz.borough AS pickup_borough, dz.borough AS dropoff_borough, count(*) AS trip_count,
+       round(avg(c.tip_amount / c.fare_amount) * 100, 2) AS avg_tip_percent
+FROM clean c
+LEFT JOIN taxi_zones pz ON c.pickup_zone = pz.zone_id
+LEFT JOIN taxi_zones dz ON c.dropoff_zone = dz.zone_id
+WHERE c.payment_type = 1 AND c.tip_amount >= 0
+GROUP BY 1, 2 ORDER BY 1, 2
+"""
