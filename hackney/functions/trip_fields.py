@@ -51,6 +51,34 @@ def file_month_number(name: str | Column = S.SOURCE_FILE) -> Column:
     return F.when(year != "", year.cast("int") * F.lit(12) + month.cast("int") - F.lit(1))
 
 
+def _epoch() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def epoch_micros(ts: str | Column) -> Column:
+    """Microseconds from 1970-01-01 00:00:00 to a wall-clock time, computed without a time zone."""
+    since_epoch = col(ts) - _epoch()
+    return (since_epoch.cast("interval second").cast("decimal(24,6)") * F.lit(1_000_000)).cast("bigint")
+
+
+def as_instant(ts: str | Column) -> Column:
+    """A wall-clock reading as the ``timestamp`` instant with the same UTC reading.
+
+    Event-time features (watermarks) need ``timestamp``; this mapping is the
+    same in every session zone and keeps wall-clock order and distances.
+    """
+    return F.timestamp_micros(epoch_micros(ts))
+
+
+def as_wall_clock(instant: str | Column) -> Column:
+    """Inverse of ``as_instant``: the instant's UTC reading as ``timestamp_ntz``."""
+    micros = F.unix_micros(col(instant))
+    day = F.lit(86_400_000_000)
+    days = F.floor(micros / day)
+    rest = ((micros - days * day).cast("decimal(24,6)") / F.lit(1_000_000)).cast("decimal(18,6)")
+    return _epoch() + F.make_dt_interval(days.cast("int"), F.lit(0), F.lit(0), rest)
+
+
 def epoch_seconds(ts: str | Column) -> Column:
     """Whole seconds from 1970-01-01 00:00:00 to a wall-clock time, cut down (floored) to the second.
 
@@ -59,7 +87,7 @@ def epoch_seconds(ts: str | Column) -> Column:
     inside a daylight-saving gap; flooring the exact decimal seconds also cuts
     times before 1970 down rather than toward zero.
     """
-    since_epoch = col(ts) - F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    since_epoch = col(ts) - _epoch()
     return F.floor(since_epoch.cast("interval second").cast("decimal(24,6)")).cast("bigint")
 
 

@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from hackney import schema as S
+from hackney.functions import trip_fields as TF
 from hackney.operators import aggregates as A
 from hackney.operators import cleaning as C
 from hackney.plans.common import CLEAN_TRIPS_CTE
@@ -197,20 +198,47 @@ def stream_zone_counts(
 def stream_trips_per_window(
     spark: SparkSession, source_dir: str, result_dir: str, checkpoint_dir: str,
     available_now: bool = True, files_per_batch: int | None = None, interval: str = "1 minute",
-    window: str = "15 minutes",
+    window: str = "15 minutes", late_limit: str | None = None,
 ) -> StreamingQuery:
-    """Clean trips and fare total per pickup-time window (aligned to the wall clock), late records included."""
+    """Clean trips and fare total per pickup-time window (aligned to the wall clock).
+
+    Without ``late_limit`` every record counts however late it arrives: window
+    state is kept for all time and ``result_dir`` is replaced with the complete
+    answer after each micro-batch.  With ``late_limit`` (for example
+    ``"2 hours"``) a watermark trails the latest pickup seen by that much; a
+    window is appended to ``result_dir`` once, when the watermark passes its
+    end, and its state is dropped.  Records older than the watermark are then
+    ignored, which bounds state for a long-running feed.
+    """
     clean = C.clean_trips(read_trip_stream(spark, source_dir, files_per_batch))
-    agg = clean.groupBy(F.window(S.PICKUP, window).alias("w")).agg(
+    if late_limit is None:
+        event, bound = F.col(S.PICKUP), (lambda c: c)
+    else:
+        # watermarks need an instant; the wall-clock reading is taken as UTC, which
+        # keeps order, distances and quarter-hour alignment in every session zone
+        clean = clean.withColumn("_event", TF.as_instant(S.PICKUP)).withWatermark("_event", late_limit)
+        event, bound = F.col("_event"), TF.as_wall_clock
+    agg = clean.groupBy(F.window(event, window).alias("w")).agg(
         F.count(F.lit(1)).alias("trip_count"), F.sum(S.FARE).alias("total_fare")
     )
 
     def finish(batch: DataFrame) -> DataFrame:
         return batch.select(
-            F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "trip_count", "total_fare"
+            bound(F.col("w.start")).alias("window_start"),
+            bound(F.col("w.end")).alias("window_end"),
+            "trip_count",
+            "total_fare",
         )
 
-    return _complete_result(spark, agg, result_dir, checkpoint_dir, finish, available_now, interval)
+    if late_limit is None:
+        return _complete_result(spark, agg, result_dir, checkpoint_dir, finish, available_now, interval)
+    writer = (
+        finish(agg).writeStream.format("parquet")
+        .option("path", result_dir)
+        .option("checkpointLocation", checkpoint_dir)
+        .outputMode("append")
+    )
+    return _start_stateful(spark, _trigger(writer, available_now, interval))
 
 
 # Final answers of the running aggregates in SQL over ``trip_records`` (the batch reports cover the rest).

@@ -93,3 +93,35 @@ def test_stateful_start_leaves_the_session_setting_alone(spark, scratch, arrival
     _release(arrivals[:1], f"{scratch}/watched")
     SJ.stream_zone_counts(spark, f"{scratch}/watched", f"{scratch}/out", f"{scratch}/cp").awaitTermination()
     assert spark.conf.get(SJ.STATE_STORE_CONF, None) == before
+
+
+def test_windows_with_a_late_limit_are_final_and_counted_once(spark, scratch):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    # made-up trips: the second file arrives later and holds one record far behind the watermark
+    first = [(1, dt.datetime(2016, 1, 1, 8, 1), 1.0, 5.0), (2, dt.datetime(2016, 1, 1, 8, 14), 2.0, 7.0),
+             (3, dt.datetime(2016, 1, 1, 9, 20), 1.0, 6.0)]
+    second = [(4, dt.datetime(2016, 1, 1, 12, 5), 3.0, 9.0), (5, dt.datetime(2016, 1, 1, 8, 10), 1.0, 4.0)]
+    cols = ["trip_id", "tpep_pickup_datetime", "trip_distance", "fare_amount"]
+    watched = f"{scratch}/watched"
+
+    def land(rows):
+        df = spark.createDataFrame(rows, "trip_id bigint, tpep_pickup_datetime timestamp_ntz, trip_distance double, fare_amount double")
+        full = df.select(*[F.col(c) if c in cols else F.lit(None).cast(t).alias(c) for c, t in S.TRIP_FIELDS])
+        full.coalesce(1).write.mode("append").parquet(watched)
+
+    land(first)
+    run = lambda: SJ.stream_trips_per_window(spark, watched, f"{scratch}/out", f"{scratch}/cp", late_limit="1 hour").awaitTermination()
+    run()
+    land(second)
+    run()
+    run()
+    got = {(r.window_start.hour, r.window_start.minute): (r.trip_count, r.total_fare) for r in read_parquet(spark, f"{scratch}/out").collect()}
+    # 08:00 and 09:15 are final once the 12:05 pickup moves the watermark past them; trip 5 came too late
+    assert got[(8, 0)] == (2, 12.0)
+    assert got[(9, 15)] == (1, 6.0)
+    assert (12, 0) not in got
+    out = read_parquet(spark, f"{scratch}/out")
+    assert [f.dataType.simpleString() for f in out.schema.fields[:2]] == ["timestamp_ntz", "timestamp_ntz"]
