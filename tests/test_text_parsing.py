@@ -91,6 +91,8 @@ def test_parsing_never_fails(spark, ansi):
 
 @pytest.mark.parametrize("zone", ["UTC", "America/New_York", "Europe/Berlin"])
 def test_durations_are_wall_clock_in_every_session_zone(spark, zone):
+    import datetime as dt
+
     from pyspark.sql import functions as F
 
     from hackney.functions import trip_fields as TF
@@ -110,5 +112,12 @@ def test_durations_are_wall_clock_in_every_session_zone(spark, zone):
         )
         got = [r[0] for r in df.select(TF.whole_seconds_between("a", "b")).collect()]
         assert got == [want for _, _, want in pairs]
+        parts = df.select(TF.pickup_date("a"), TF.pickup_hour("a"), TF.month_text("a"), TF.iso_weekday("a")).collect()
+        assert [tuple(r) for r in parts][:2] == [
+            (dt.date(2016, 3, 13), 1, "2016-03", 7),
+            (dt.date(2016, 3, 27), 2, "2016-03", 7),
+        ]
+        instants = df.select(TF.as_wall_clock(TF.as_instant("a")).alias("x"), "a").collect()
+        assert all(r.x == r.a for r in instants)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
