@@ -4,6 +4,7 @@ The session comes from the environment (``spark-submit`` settings or
 ``spark-defaults.conf``); jobs that store outputs write where they are told.
 
     python -m hackney clean   --tables DIR --out TABLE
+    python -m hackney verify  --table TABLE
     python -m hackney report  NAME --tables DIR --out ROOT
     python -m hackney nightly --csv DIR --out ROOT
     python -m hackney load-by-file --tables DIR --out TABLE --ledger DIR
@@ -26,6 +27,9 @@ def _parser() -> argparse.ArgumentParser:
     clean.add_argument("--tables", required=True, help="folder holding trip_records.parquet")
     clean.add_argument("--out", required=True, help="table folder to replace")
 
+    verify = sub.add_parser("verify", help="show schema, sample rows, earliest dates and counts of a stored clean table")
+    verify.add_argument("--table", required=True)
+
     report = sub.add_parser("report", help="compute one of the six reports and publish it twice as CSV")
     report.add_argument("name", help="avg_trip_distance_by_hour, fare_by_hour, daily_tip_percent, "
                         "passenger_count_distribution, revenue_per_mile or trip_duration_stats")
@@ -60,6 +64,8 @@ def main(argv: list[str] | None = None) -> int:
 
     if args.command == "clean":
         clean_table.store_clean_trips(trip_records(spark, args.tables), args.out)
+    elif args.command == "verify":
+        clean_table.verify_dataset(spark, args.table).show()
     elif args.command == "report":
         if args.name not in reports.REPORTS:
             print(f"unknown report {args.name}; choose from {', '.join(reports.REPORTS)}", file=sys.stderr)

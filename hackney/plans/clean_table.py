@@ -80,6 +80,13 @@ class DatasetProfile:
     first_dates: DataFrame
     summary: DataFrame
 
+    def show(self) -> None:
+        """Print the schema, the sample rows, the earliest dates and the summary."""
+        self.schema.show(100, truncate=False)
+        self.sample.show(truncate=False)
+        self.first_dates.show(truncate=False)
+        self.summary.show(truncate=False)
+
 
 def verify_dataset(spark: SparkSession, table_path: str, sample_rows: int = 10, dates: int = 20) -> DatasetProfile:
     """Schema, a sample of rows, the earliest dates and a one-row summary of the stored table."""
@@ -195,7 +202,9 @@ def run_count_clean_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_verify_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return verify_dataset(spark, _stored(spark, tables_dir, "verify_dataset")).summary
+    profile = verify_dataset(spark, _stored(spark, tables_dir, "verify_dataset"))
+    profile.show()
+    return profile.summary
 
 
 def run_describe_schema(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -136,6 +136,11 @@ class Landing:
     schema: DataFrame
     preview: DataFrame
 
+    def show(self) -> None:
+        """Print the landed schema and the preview rows."""
+        self.schema.show(100, truncate=False)
+        self.preview.show(truncate=False)
+
 
 def ingest_csv_to_parquet(
     spark: SparkSession,
@@ -165,6 +170,7 @@ def nightly_trip_reports(spark: SparkSession, csv_dir: str, out_root: str) -> Da
     date), and each report under ``reports/`` and ``reports_archive/``.
     """
     landing = ingest_csv_to_parquet(spark, csv_dir, f"{out_root}/landed", schema=S.TEXT_SCHEMA)
+    landing.show()
     clean = store_clean_text(landing.table, f"{out_root}/trips_clean")
     sizes = []
     for name, build in R.REPORTS.items():

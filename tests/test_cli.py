@@ -13,4 +13,5 @@ def test_report_and_clean_commands(spark, tables_root, scratch):
     assert os.path.isdir(f"{scratch}/reports/fare_by_hour") and os.path.isdir(f"{scratch}/reports_archive/fare_by_hour")
     assert main(["clean", "--tables", tables, "--out", f"{scratch}/clean"]) == 0
     assert any(p.startswith("pickup_date=") for p in os.listdir(f"{scratch}/clean"))
+    assert main(["verify", "--table", f"{scratch}/clean"]) == 0
     assert main(["report", "no_such_report", "--tables", tables, "--out", scratch]) == 2
