@@ -154,3 +154,29 @@ def test_quantiles_lie_within_their_rank_bound(spark, tables_root):
             lo = values.index(v) + 1
             hi = n - values[::-1].index(v)
             assert lo - 0.001 * n - 1 <= target <= hi + 0.001 * n + 1
+
+
+def test_duration_medians_lie_within_their_rank_bound(spark, tables_root):
+    from hackney.operators.cleaning import duration_between
+    from hackney.plans import reports as R
+    from hackney.plans.common import clean_trip_records
+
+    clean = clean_trip_records(spark, f"{tables_root}/sf0.1")
+    kept = duration_between(clean).select("pickup_hour", "duration_minutes").collect()
+
+    def within(values, v):
+        values = sorted(values)
+        n = len(values)
+        target = -(-n // 2)
+        lo = values.index(v) + 1
+        hi = n - values[::-1].index(v)
+        return lo - 0.0001 * n - 1 <= target <= hi + 0.0001 * n + 1
+
+    (overall,) = R.trip_duration_stats(clean).collect()
+    assert within([m for _, m in kept], overall.median_trip_duration_minutes)
+    by_hour = defaultdict(list)
+    for h, m in kept:
+        by_hour[h].append(m)
+    for r in TR.duration_stats_by_hour(clean).collect():
+        assert r.trip_count == len(by_hour[r.pickup_hour])
+        assert within(by_hour[r.pickup_hour], r.median_minutes)
