@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from hackney import schema as S
 from hackney.functions import trip_fields as TF
-from hackney.operators.lookup import attach_zone_attributes, bounded_broadcast
+from hackney.operators.lookup import attach_zone_attributes, bounded_broadcast, fits_broadcast
 from hackney.plans.common import CLEAN_TRIPS_CTE, clean_trip_records
 from hackney.plans.trip_reports import top_pickup_zones
 from hackney.sources.tables import taxi_zones, trip_records
@@ -38,8 +38,9 @@ def _mean_from_parts() -> Column:
 def borough_pair_flows(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Trips and mean fare between each pickup district and drop-off district (NULL is a district)."""
     pairs = _partial_fare_sums(trips, [S.PICKUP_ZONE, S.DROPOFF_ZONE])
-    named = attach_zone_attributes(pairs, zones, S.PICKUP_ZONE, {"borough": "pickup_borough"})
-    named = attach_zone_attributes(named, zones, S.DROPOFF_ZONE, {"borough": "dropoff_borough"})
+    fits = fits_broadcast(zones)
+    named = attach_zone_attributes(pairs, zones, S.PICKUP_ZONE, {"borough": "pickup_borough"}, fits=fits)
+    named = attach_zone_attributes(named, zones, S.DROPOFF_ZONE, {"borough": "dropoff_borough"}, fits=fits)
     return (
         named.groupBy("pickup_borough", "dropoff_borough")
         .agg(F.sum("trip_count").alias("trip_count"), _mean_from_parts().alias("avg_fare"))
@@ -94,7 +95,7 @@ def airport_trip_summary(trips: DataFrame, zones: DataFrame, service: str = "Air
     left-joined on both ends, so the trips are filtered without a shuffle.
     """
     marked = zones.where(F.col("service_zone") == service).select(F.col("zone_id"), F.lit(True).alias("_hit"))
-    side = bounded_broadcast(marked)
+    side = bounded_broadcast(marked, fits=fits_broadcast(zones))
     flagged = (
         trips.join(side.withColumnsRenamed({"zone_id": "_pz", "_hit": "_from"}), F.col(S.PICKUP_ZONE) == F.col("_pz"), "left")
         .join(side.withColumnsRenamed({"zone_id": "_dz", "_hit": "_to"}), F.col(S.DROPOFF_ZONE) == F.col("_dz"), "left")
@@ -145,8 +146,9 @@ def tip_percent_by_borough_pair(trips: DataFrame, zones: DataFrame, card_payment
         F.sum(TF.ratio(S.TIP, S.FARE)).alias("_ratio_sum"),
         F.count(TF.ratio(S.TIP, S.FARE)).alias("_ratio_n"),
     )
-    named = attach_zone_attributes(pairs, zones, S.PICKUP_ZONE, {"borough": "pickup_borough"})
-    named = attach_zone_attributes(named, zones, S.DROPOFF_ZONE, {"borough": "dropoff_borough"})
+    fits = fits_broadcast(zones)
+    named = attach_zone_attributes(pairs, zones, S.PICKUP_ZONE, {"borough": "pickup_borough"}, fits=fits)
+    named = attach_zone_attributes(named, zones, S.DROPOFF_ZONE, {"borough": "dropoff_borough"}, fits=fits)
     return (
         named.groupBy("pickup_borough", "dropoff_borough")
         .agg(
