@@ -25,7 +25,7 @@ from hackney.plans import reports as R
 from hackney.plans.clean_table import describe_schema
 from hackney.sources.files import read_csv, read_parquet, write_parquet, write_partitioned_parquet
 from hackney.sources.tables import trip_text
-from hackney.sources.workspace import run_folder
+from hackney.sources.workspace import checkpoint_root, run_folder
 
 # Columns of a cleaned text line, in output order.
 CLEAN_TEXT_COLUMNS = [S.SOURCE_FILE, "line_no"] + S.TEXT_FIELDS + [S.PICKUP_DATE, S.PICKUP_HOUR]
@@ -167,14 +167,21 @@ def nightly_trip_reports(spark: SparkSession, csv_dir: str, out_root: str) -> Da
     """Land, clean, store and report: the whole chain; one row per published report with its size.
 
     Outputs under ``out_root``: ``landed`` (Parquet), ``trips_clean`` (by pickup
-    date), and each report under ``reports/`` and ``reports_archive/``.
+    date), and each report under ``reports/`` and ``reports_archive/``.  The
+    mean distance, mean fare and revenue-per-mile reports come from one
+    aggregation by pickup hour, so the stored table is scanned four times for
+    six reports.
     """
     landing = ingest_csv_to_parquet(spark, csv_dir, f"{out_root}/landed", schema=S.TEXT_SCHEMA)
     landing.show()
     clean = store_clean_text(landing.table, f"{out_root}/trips_clean")
+    # the three hour-keyed reports share one scan of the stored table
+    checkpoint_root(spark)
+    hourly = R.split_hourly_means(R.hourly_trip_means(clean).checkpoint(eager=True))
     sizes = []
     for name, build in R.REPORTS.items():
-        published = R.publish(spark, name, build(clean), out_root)
+        report = hourly[name] if name in hourly else build(clean)
+        published = R.publish(spark, name, report, out_root)
         sizes.append(published.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("report"), "row_count"))
     out = sizes[0]
     for s in sizes[1:]:

@@ -122,3 +122,15 @@ def test_nan_distance_passes_cleaning_and_poisons_its_group(spark):
     )
     out = R.avg_trip_distance_by_hour(clean_trips(df)).collect()
     assert len(out) == 1 and out[0][1] != out[0][1]
+
+
+def test_shared_hourly_aggregation_equals_the_three_reports(trips, spark):
+    split = R.split_hourly_means(R.hourly_trip_means(trips))
+    for name in ("avg_trip_distance_by_hour", "fare_by_hour", "revenue_per_mile"):
+        assert rows(split[name]) == rows(R.REPORTS[name](trips)), name
+    # an hour whose only trip has no positive distance gets no revenue-per-mile row
+    odd = spark.createDataFrame(
+        [(dt.datetime(2016, 1, 1, 3), 0.0, 5.0, 6.0), (dt.datetime(2016, 1, 1, 4), 2.0, 5.0, 6.0)],
+        "tpep_pickup_datetime timestamp_ntz, trip_distance double, fare_amount double, total_amount double",
+    ).withColumn("pickup_hour", F.hour("tpep_pickup_datetime"))
+    assert rows(R.split_hourly_means(R.hourly_trip_means(odd))["revenue_per_mile"]) == rows(R.revenue_per_mile(odd))
