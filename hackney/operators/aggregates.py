@@ -84,6 +84,18 @@ def approx_quantile(value: str | Column, q: float, accuracy: int) -> Column:
     return F.percentile_approx(value, q, accuracy)
 
 
+def sorted_small(df: DataFrame, *cols: str | Column) -> DataFrame:
+    """Sort a result whose size is bounded by a small key domain (hours, dates, zones, files).
+
+    The finished rows are gathered into one partition and sorted there.  Unlike
+    ``orderBy`` this needs no sampling job to pick range bounds, and unlike
+    ``coalesce(1)`` it keeps the aggregate before it fully parallel: only the
+    few result rows cross into the single partition.  Results whose size grows
+    with the data (ids, lines) keep a distributed ``orderBy``.
+    """
+    return df.repartition(1).sortWithinPartitions(*cols)
+
+
 def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     """First ``k`` rows in the given order; planned as a top-k, not a full sort."""
     return df.orderBy(*order).limit(k)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hackney import schema as S
+from hackney.operators import aggregates as A
 from hackney.functions import trip_fields as TF
 from hackney.operators import cleaning as C
 from hackney.sources.files import read_parquet, write_parquet
@@ -65,7 +66,7 @@ def late_arrivals_by_file(raw: DataFrame) -> DataFrame:
             F.count(F.when(row_month > file_month, 1)).alias("later_rows"),
             F.count(F.when(F.col(S.PICKUP).isNull(), 1)).alias("null_pickup_rows"),
         )
-        .orderBy(S.SOURCE_FILE)
+        .transform(A.sorted_small, S.SOURCE_FILE)
     )
 
 
@@ -90,7 +91,7 @@ def late_record_lag(raw: DataFrame) -> DataFrame:
             F.min("_lag").alias("min_lag_days"),
             F.max("_lag").alias("max_lag_days"),
         )
-        .orderBy(S.SOURCE_FILE)
+        .transform(A.sorted_small, S.SOURCE_FILE)
     )
 
 
@@ -109,7 +110,7 @@ def approx_distinct_trip_ids_by_file(raw: DataFrame, rsd: float = DISTINCT_RSD)
     return (
         raw.groupBy(S.SOURCE_FILE)
         .agg(F.count(F.lit(1)).alias("row_count"), F.approx_count_distinct(S.TRIP_ID, rsd).alias("distinct_ids"))
-        .orderBy(S.SOURCE_FILE)
+        .transform(A.sorted_small, S.SOURCE_FILE)
     )
 
 

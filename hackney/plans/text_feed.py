@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hackney import schema as S
+from hackney.operators import aggregates as A
 from hackney.functions import text_parsing as P
 from hackney.operators.cleaning import clean_condition, clean_trips
 from hackney.plans import reports as R
@@ -118,7 +119,7 @@ def text_feed_balance(text: DataFrame) -> DataFrame:
             S.SOURCE_FILE, "line_count", "clean_count", "bad_pickup_count",
             F.coalesce("repeated_line_count", F.lit(0)).alias("repeated_line_count"),
         )
-        .orderBy(S.SOURCE_FILE)
+        .transform(A.sorted_small, S.SOURCE_FILE)
     )
 
 

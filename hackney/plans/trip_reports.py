@@ -40,12 +40,12 @@ def _tip_percent() -> Column:
 
 def tip_percent_by_hour(trips: DataFrame) -> DataFrame:
     """Trips with a recorded tip and their mean tip percent of fare, per pickup hour."""
-    return C.with_tip(trips).groupBy(S.PICKUP_HOUR).agg(_trip_count(), _tip_percent()).orderBy(S.PICKUP_HOUR)
+    return C.with_tip(trips).groupBy(S.PICKUP_HOUR).agg(_trip_count(), _tip_percent()).transform(A.sorted_small, S.PICKUP_HOUR)
 
 
 def tip_percent_by_payment_type(trips: DataFrame) -> DataFrame:
     """Mean tip percent per payment type; cash tips are recorded as zero."""
-    return C.with_tip(trips).groupBy("payment_type").agg(_trip_count(), _tip_percent()).orderBy("payment_type")
+    return C.with_tip(trips).groupBy("payment_type").agg(_trip_count(), _tip_percent()).transform(A.sorted_small, "payment_type")
 
 
 def tip_percent_by_passenger_count(trips: DataFrame) -> DataFrame:
@@ -54,7 +54,7 @@ def tip_percent_by_passenger_count(trips: DataFrame) -> DataFrame:
         C.with_tip(trips)
         .groupBy(S.PASSENGERS)
         .agg(_trip_count(), _tip_percent())
-        .orderBy(F.col(S.PASSENGERS).asc_nulls_first())
+        .transform(A.sorted_small, F.col(S.PASSENGERS).asc_nulls_first())
     )
 
 
@@ -64,7 +64,7 @@ def fare_by_weekday_hour(trips: DataFrame) -> DataFrame:
         trips.withColumn("day_of_week", TF.iso_weekday())
         .groupBy("day_of_week", S.PICKUP_HOUR)
         .agg(_trip_count(), F.avg(S.FARE).alias("avg_fare"))
-        .orderBy("day_of_week", S.PICKUP_HOUR)
+        .transform(A.sorted_small, "day_of_week", S.PICKUP_HOUR)
     )
 
 
@@ -73,7 +73,7 @@ def fare_by_date_and_hour(trips: DataFrame) -> DataFrame:
     return (
         trips.groupBy(S.PICKUP_DATE, S.PICKUP_HOUR)
         .agg(_trip_count(), F.avg(S.FARE).alias("avg_fare"))
-        .orderBy(S.PICKUP_DATE, S.PICKUP_HOUR)
+        .transform(A.sorted_small, S.PICKUP_DATE, S.PICKUP_HOUR)
     )
 
 
@@ -83,7 +83,7 @@ def avg_speed_by_hour(trips: DataFrame, lo: float = 0.0, hi: float = 240.0) -> D
     return (
         kept.groupBy(S.PICKUP_HOUR)
         .agg(_trip_count(), F.avg(TF.speed_mph()).alias("avg_speed_mph"))
-        .orderBy(S.PICKUP_HOUR)
+        .transform(A.sorted_small, S.PICKUP_HOUR)
     )
 
 
@@ -97,7 +97,7 @@ def fare_per_minute_by_hour(trips: DataFrame, lo: float = 0.0, hi: float = 240.0
     return (
         kept.groupBy(S.PICKUP_HOUR)
         .agg(_trip_count(), F.avg(TF.ratio(S.FARE, "duration_minutes")).alias("avg_fare_per_minute"))
-        .orderBy(S.PICKUP_HOUR)
+        .transform(A.sorted_small, S.PICKUP_HOUR)
     )
 
 
@@ -107,7 +107,7 @@ def passenger_count_by_hour(trips: DataFrame) -> DataFrame:
         C.occupied(trips)
         .groupBy(S.PICKUP_HOUR)
         .agg(_trip_count(), F.avg(S.PASSENGERS).alias("avg_passengers"))
-        .orderBy(S.PICKUP_HOUR)
+        .transform(A.sorted_small, S.PICKUP_HOUR)
     )
 
 
@@ -117,7 +117,7 @@ def monthly_summary(trips: DataFrame) -> DataFrame:
         trips.withColumn("pickup_month", TF.month_text())
         .groupBy("pickup_month")
         .agg(_trip_count(), F.sum(S.TOTAL).alias("total_revenue"), F.avg(S.FARE).alias("avg_fare"))
-        .orderBy("pickup_month")
+        .transform(A.sorted_small, "pickup_month")
     )
 
 
@@ -131,23 +131,23 @@ def vendor_summary(trips: DataFrame) -> DataFrame:
             F.avg(S.FARE).alias("avg_fare"),
             TF.share_percent(F.count(F.when(flag == "Y", 1)), F.count(flag)).alias("stored_percent"),
         )
-        .orderBy("vendor_id")
+        .transform(A.sorted_small, "vendor_id")
     )
 
 
 def payment_type_distribution(trips: DataFrame) -> DataFrame:
     """Trips per payment type and each type's percent of all clean trips."""
-    return A.with_share_of_total(A.count_by(trips, "payment_type")).orderBy("payment_type")
+    return A.with_share_of_total(A.count_by(trips, "payment_type")).transform(A.sorted_small, "payment_type")
 
 
 def trips_by_hour(trips: DataFrame) -> DataFrame:
     """Clean trips per pickup hour."""
-    return A.count_by(trips, S.PICKUP_HOUR).orderBy(S.PICKUP_HOUR)
+    return A.count_by(trips, S.PICKUP_HOUR).transform(A.sorted_small, S.PICKUP_HOUR)
 
 
 def hourly_share_of_trips(trips: DataFrame) -> DataFrame:
     """Clean trips per pickup hour and each hour's percent of all clean trips."""
-    return A.with_share_of_total(A.count_by(trips, S.PICKUP_HOUR)).orderBy(S.PICKUP_HOUR)
+    return A.with_share_of_total(A.count_by(trips, S.PICKUP_HOUR)).transform(A.sorted_small, S.PICKUP_HOUR)
 
 
 def daily_trip_summary(trips: DataFrame) -> DataFrame:
@@ -160,7 +160,7 @@ def daily_trip_summary(trips: DataFrame) -> DataFrame:
             F.avg(S.FARE).alias("avg_fare"),
             F.avg(S.DISTANCE).alias("avg_trip_distance"),
         )
-        .orderBy(S.PICKUP_DATE)
+        .transform(A.sorted_small, S.PICKUP_DATE)
     )
 
 
@@ -172,7 +172,7 @@ def distance_histogram(trips: DataFrame, bands: int = 30) -> DataFrame:
         trips.withColumn("band_start", band.cast("int"))
         .groupBy("band_start")
         .agg(_trip_count(), F.avg(S.FARE).alias("avg_fare"))
-        .orderBy("band_start")
+        .transform(A.sorted_small, "band_start")
     )
 
 
@@ -193,7 +193,7 @@ def distance_fare_correlation_by_hour(trips: DataFrame) -> DataFrame:
     return (
         trips.groupBy(S.PICKUP_HOUR)
         .agg(_trip_count(), A.guarded_correlation(S.DISTANCE, S.FARE).alias("correlation"))
-        .orderBy(S.PICKUP_HOUR)
+        .transform(A.sorted_small, S.PICKUP_HOUR)
     )
 
 
@@ -215,7 +215,7 @@ def duration_stats_by_hour(trips: DataFrame, lo: float = 0.0, hi: float = 240.0,
             A.approx_quantile(m, 0.5, accuracy).alias("median_minutes"),
             F.max(m).alias("max_minutes"),
         )
-        .orderBy(S.PICKUP_HOUR)
+        .transform(A.sorted_small, S.PICKUP_HOUR)
     )
 
 
@@ -232,7 +232,7 @@ def fare_quantiles_by_hour(trips: DataFrame, accuracy: int = QUANTILE_ACCURACY)
             F.col("_q")[1].alias("fare_p50"),
             F.col("_q")[2].alias("fare_p90"),
         )
-        .orderBy(S.PICKUP_HOUR)
+        .transform(A.sorted_small, S.PICKUP_HOUR)
     )
 
 
@@ -241,7 +241,7 @@ def approx_distinct_zones_per_day(trips: DataFrame, rsd: float = DISTINCT_RSD) -
     return (
         trips.groupBy(S.PICKUP_DATE)
         .agg(_trip_count(), F.approx_count_distinct(S.PICKUP_ZONE, rsd).alias("zone_count"))
-        .orderBy(S.PICKUP_DATE)
+        .transform(A.sorted_small, S.PICKUP_DATE)
     )
 
 
@@ -258,7 +258,7 @@ def zone_hour_demand(trips: DataFrame) -> DataFrame:
         trips.where(F.col(S.PICKUP_ZONE).isNotNull())
         .groupBy(S.PICKUP_ZONE, S.PICKUP_HOUR)
         .agg(_trip_count(), F.avg(S.FARE).alias("avg_fare"))
-        .orderBy(S.PICKUP_ZONE, S.PICKUP_HOUR)
+        .transform(A.sorted_small, S.PICKUP_ZONE, S.PICKUP_HOUR)
     )
 
 
@@ -268,14 +268,14 @@ def revenue_per_mile_by_zone(trips: DataFrame) -> DataFrame:
         trips.where(F.col(S.PICKUP_ZONE).isNotNull())
         .groupBy(S.PICKUP_ZONE)
         .agg(_trip_count(), A.mean_ratio(S.TOTAL, S.DISTANCE).alias("avg_revenue_per_mile"))
-        .orderBy(S.PICKUP_ZONE)
+        .transform(A.sorted_small, S.PICKUP_ZONE)
     )
 
 
 def daily_trips_rolling_7d(trips: DataFrame, days: int = 7) -> DataFrame:
     """Trips per pickup date and the total over that date and the six before it."""
     daily = A.count_by(trips, S.PICKUP_DATE)
-    return A.trailing_day_totals(daily, S.PICKUP_DATE, "trip_count", days).orderBy(S.PICKUP_DATE)
+    return A.trailing_day_totals(daily, S.PICKUP_DATE, "trip_count", days).transform(A.sorted_small, S.PICKUP_DATE)
 
 
 def duration_anomalies_by_date(trips: DataFrame, long_minutes: float = 240.0) -> DataFrame:
@@ -290,7 +290,7 @@ def duration_anomalies_by_date(trips: DataFrame, long_minutes: float = 240.0) ->
             F.count(F.when(m >= long_minutes, 1)).alias("long_count"),
             F.count(F.when(F.col(S.DROPOFF).isNull(), 1)).alias("missing_dropoff_count"),
         )
-        .orderBy(S.PICKUP_DATE)
+        .transform(A.sorted_small, S.PICKUP_DATE)
     )
 
 
@@ -309,13 +309,13 @@ def vendor_duration_faults(trips: DataFrame, long_minutes: float = 240.0) -> Dat
             F.count(F.when(F.col(S.DROPOFF).isNull(), 1)).alias("missing_dropoff_count"),
             F.avg(F.when((m > 0) & (m < long_minutes), m)).alias("mean_minutes"),
         )
-        .orderBy("vendor_id", S.PICKUP_HOUR)
+        .transform(A.sorted_small, "vendor_id", S.PICKUP_HOUR)
     )
 
 
 def distinct_pickup_dates(trips: DataFrame) -> DataFrame:
     """Every distinct pickup date."""
-    return trips.select(S.PICKUP_DATE).distinct().orderBy(S.PICKUP_DATE)
+    return trips.select(S.PICKUP_DATE).distinct().transform(A.sorted_small, S.PICKUP_DATE)
 
 
 def first_k_dates(trips: DataFrame, k: int = 20) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hackney import schema as S
+from hackney.operators import aggregates as A
 from hackney.functions import trip_fields as TF
 from hackney.operators.lookup import attach_zone_attributes, bounded_broadcast, fits_broadcast
 from hackney.plans.common import CLEAN_TRIPS_CTE, clean_trip_records
@@ -44,7 +45,7 @@ def borough_pair_flows(trips: DataFrame, zones: DataFrame) -> DataFrame:
     return (
         named.groupBy("pickup_borough", "dropoff_borough")
         .agg(F.sum("trip_count").alias("trip_count"), _mean_from_parts().alias("avg_fare"))
-        .orderBy("pickup_borough", "dropoff_borough")
+        .transform(A.sorted_small, "pickup_borough", "dropoff_borough")
     )
 
 
@@ -59,7 +60,7 @@ def borough_revenue(trips: DataFrame, zones: DataFrame) -> DataFrame:
             F.sum("_total_sum").alias("total_revenue"),
             _mean_from_parts().alias("avg_fare"),
         )
-        .orderBy("borough")
+        .transform(A.sorted_small, "borough")
     )
 
 
@@ -67,7 +68,7 @@ def top_pickup_zones_named(trips: DataFrame, zones: DataFrame, k: int = 10) -> D
     """The ``k`` busiest pickup zones with their district and zone names; names play no part in ranking."""
     top = top_pickup_zones(trips, k)
     named = attach_zone_attributes(top, zones, S.PICKUP_ZONE, {"borough": "borough", "zone_name": "zone_name"})
-    return named.select(S.PICKUP_ZONE, "trip_count", "borough", "zone_name").orderBy(
+    return named.select(S.PICKUP_ZONE, "trip_count", "borough", "zone_name").transform(A.sorted_small, 
         F.desc("trip_count"), F.asc(S.PICKUP_ZONE)
     )
 
@@ -83,7 +84,7 @@ def unmatched_zone_trips(raw: DataFrame, zones: DataFrame) -> DataFrame:
     )
     counts = sides.groupBy("side", "zone").agg(F.count(F.lit(1)).alias("trip_count"))
     known = zones.select(F.col("zone_id").alias("zone")).where(F.col("zone").isNotNull())
-    return counts.join(bounded_broadcast(known), "zone", "left_anti").select("side", "zone", "trip_count").orderBy(
+    return counts.join(bounded_broadcast(known), "zone", "left_anti").select("side", "zone", "trip_count").transform(A.sorted_small, 
         "side", "zone"
     )
 
@@ -110,7 +111,7 @@ def airport_trip_summary(trips: DataFrame, zones: DataFrame, service: str = "Air
             F.avg(S.FARE).alias("avg_fare"),
             F.avg("tolls_amount").alias("avg_tolls"),
         )
-        .orderBy(S.PICKUP_DATE)
+        .transform(A.sorted_small, S.PICKUP_DATE)
     )
 
 
@@ -128,7 +129,7 @@ def zone_revenue_share_by_borough(trips: DataFrame, zones: DataFrame) -> DataFra
     return (
         named.withColumn("revenue_percent", F.round(F.try_divide(F.col("total_revenue"), district_total) * 100.0, 2))
         .select("borough", S.PICKUP_ZONE, "trip_count", "total_revenue", "revenue_percent")
-        .orderBy("borough", S.PICKUP_ZONE)
+        .transform(A.sorted_small, "borough", S.PICKUP_ZONE)
     )
 
 
@@ -155,7 +156,7 @@ def tip_percent_by_borough_pair(trips: DataFrame, zones: DataFrame, card_payment
             F.sum("trip_count").alias("trip_count"),
             F.round(F.try_divide(F.sum("_ratio_sum"), F.sum("_ratio_n")) * 100.0, 2).alias("avg_tip_percent"),
         )
-        .orderBy("pickup_borough", "dropoff_borough")
+        .transform(A.sorted_small, "pickup_borough", "dropoff_borough")
     )
 
 
