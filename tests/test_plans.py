@@ -100,3 +100,15 @@ def test_timing_jobs_report_every_label(spark, tables_root, scratch):
     shuffle = W.shuffle_timing_benchmark(clean, widths=(2, 4), out_dir=f"{scratch}/shuffle").collect()
     assert [r.label for r in shuffle] == ["2", "4"]
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
+def test_small_reports_sort_in_one_partition_without_range_sampling(spark, tables_root):
+    from hackney.plans import quality as Q
+
+    clean = clean_trip_records(spark, f"{tables_root}/sf0.001")
+    plan = plan_text(R.fare_by_hour(clean))
+    assert "SinglePartition" in plan and "rangepartitioning" not in plan
+    assert "partial_avg" in plan
+    # ids grow with the data, so their list keeps a distributed sort
+    ids_plan = plan_text(Q.duplicate_trip_ids(trip_records(spark, f"{tables_root}/sf0.001")))
+    assert "rangepartitioning" in ids_plan
