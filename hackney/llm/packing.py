@@ -111,7 +111,7 @@ def pack(docs: DataFrame, definition: str, length: int = SEQUENCE_TOKENS, end_id
                     names=["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"],
                 )
 
-    placed = stored.join(places, "part").select(
+    placed = stored.join(F.broadcast(places), "part").select(  # one row per writing task
         "doc_id", "doc_tokens", "ids", (F.col("part_offset") + F.col("part_start")).alias("place")
     )
     return placed.mapInArrow(cut, PIECES)

@@ -23,8 +23,12 @@ CHUNK_BYTES = 2_000_000
 AS_IS = np.arange(256, dtype=np.uint8)
 LOWER = AS_IS.copy()
 LOWER[65:91] += 32
-_SPACE = np.zeros(256, dtype=bool)
-_SPACE[[32, *range(9, 14)]] = True
+SPACE = np.zeros(256, dtype=bool)
+SPACE[[32, *range(9, 14)]] = True
+_ALPHANUMERIC = np.isin(np.arange(256), [*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)])
+#: Tables of separators that leave words without punctuation, and the punctuation alone.
+NOT_LETTERS = ~_ALPHANUMERIC
+NOT_SIGNS = _ALPHANUMERIC | SPACE | (np.arange(256) < 32)
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -95,19 +99,27 @@ def text_chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tup
         row = last
 
 
-def hashed_words(texts: pa.Array, fold: np.ndarray = LOWER, chunk_bytes: int = CHUNK_BYTES) -> Iterator[Words]:
-    """The words of a text column, chunk by chunk; ``fold`` maps bytes before hashing (case)."""
-    for row, data, bounds in text_chunks(texts, chunk_bytes):
-        inside = ~_SPACE[data]
-        first, last = inside.copy(), inside.copy()
-        first[1:] &= ~inside[:-1]
-        last[:-1] &= ~inside[1:]
-        edges = bounds[(bounds > 0) & (bounds < len(data))]
-        first[edges] = inside[edges]
-        last[edges - 1] = inside[edges - 1]
-        starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
-        doc = np.searchsorted(bounds, starts, side="right") - 1
-        yield Words(row, len(bounds) - 1, data, bounds, starts, ends, doc, span_hashes(fold[data], starts, ends))
+def hashed_words(texts: pa.Array, fold: np.ndarray = LOWER, separators: np.ndarray = SPACE) -> Iterator[Words]:
+    """The words of a text column, chunk by chunk.
+
+    ``fold`` maps bytes before hashing (case); ``separators`` tells which bytes part words.
+    """
+    for row, data, bounds in text_chunks(texts):
+        yield words_of(row, data, bounds, fold, separators)
+
+
+def words_of(row: int, data: np.ndarray, bounds: np.ndarray, fold: np.ndarray = LOWER, separators: np.ndarray = SPACE) -> Words:
+    """The words of one chunk that ``text_chunks`` gave."""
+    inside = ~separators[data]
+    first, last = inside.copy(), inside.copy()
+    first[1:] &= ~inside[:-1]
+    last[:-1] &= ~inside[1:]
+    edges = bounds[(bounds > 0) & (bounds < len(data))]
+    first[edges] = inside[edges]
+    last[edges - 1] = inside[edges - 1]
+    starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
+    doc = np.searchsorted(bounds, starts, side="right") - 1
+    return Words(row, len(bounds) - 1, data, bounds, starts, ends, doc, span_hashes(fold[data], starts, ends))
 
 
 def runs(words: Words, n: int, step: int = 1) -> tuple[np.ndarray, np.ndarray]:

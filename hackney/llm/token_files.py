@@ -32,7 +32,7 @@ from hackney.sources.workspace import run_folder
 
 END_ID = 2
 BLOCKS = "shard int, start long, doc_ids array<long>, counts array<long>, control binary, data binary"
-DOCUMENTS = "shard int, shard_start long, doc_id long, n_tokens long, ids binary"
+DOCUMENTS = "doc_id long, start long, n_tokens long, ids binary"
 #: Byte lengths (1 to 4) of the four ids that each control byte describes.
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
 
@@ -121,7 +121,8 @@ def read_token_file(spark: SparkSession, folder: str) -> DataFrame:
     """Documents of a token file: ``doc_id``, ``start`` (ids of all documents before it), ``n_tokens`` and ``ids``.
 
     ``ids`` holds little-endian unsigned 32-bit integers.  The files are decoded where
-    they lie; only one total per shard moves, to place the shards one after another.
+    they lie; only one total per shard (one per writing task) is sent to
+    every task, to place the shards one after another.
     """
     ids_by_rank = _ids_by_rank(spark, folder).astype("<u4")
     blocks = spark.read.schema(BLOCKS).parquet(f"{folder}/blocks")
@@ -136,26 +137,24 @@ def read_token_file(spark: SparkSession, folder: str) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                shard, start, doc_ids, counts, control, data = (batch.column(c)[i] for c in range(6))
+                start, doc_ids, counts, control, data = (batch.column(c)[i] for c in range(5))
                 counts = counts.values.to_numpy(zero_copy_only=False)
                 ends = np.cumsum(counts)
                 ids = ids_by_rank[decode_ranks(control.as_buffer(), data.as_buffer(), int(ends[-1]))]
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(np.full(len(counts), shard.as_py(), dtype=np.int32)),
-                        pa.array(start.as_py() + ends - counts),
                         doc_ids.values,
+                        pa.array(start.as_py() + ends - counts),
                         pa.array(counts),
                         pa.array(slices(ids, ends), type=pa.binary()),
                     ],
-                    names=["shard", "shard_start", "doc_id", "n_tokens", "ids"],
+                    names=["doc_id", "start", "n_tokens", "ids"],
                 )
 
-    return (
-        blocks.mapInArrow(read, DOCUMENTS)
-        .join(places, "shard")
-        .select("doc_id", (F.col("shard_offset") + F.col("shard_start")).alias("start"), "n_tokens", "ids")
+    placed = blocks.join(F.broadcast(places), "shard").select(
+        (F.col("shard_offset") + F.col("start")).alias("start"), "doc_ids", "counts", "control", "data"
     )
+    return placed.mapInArrow(read, DOCUMENTS)
 
 
 def token_file_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
