@@ -24,6 +24,7 @@ from hackney.sources.tables import read_table
 from hackney.sources.workspace import checkpoint_root
 
 BUCKETS = 1 << 16
+PRIOR_COUNT = 10.0
 #: Target documents to learn from, at most; they are chosen by a hash of the id.
 TARGET_ROWS = 20_000
 #: What scores lower than all but this share of the target text, less some room for the noise, is not counted as like it.
@@ -63,11 +64,14 @@ def bucket_counts(docs: DataFrame) -> np.ndarray:
     return counts
 
 
-def log_ratios(target: np.ndarray, raw: np.ndarray, smoothing: float = 1.0) -> np.ndarray:
-    """Log ratio of the two models' probability of each bucket, smoothed by the raw model."""
-    prior = (raw + smoothing) / (raw.sum() + smoothing * len(raw))
-    believed = (target + smoothing * len(raw) * prior * 0.01) / (target.sum() + smoothing * len(raw) * 0.01)
-    return np.log(believed) - np.log(prior)
+def log_ratios(target: np.ndarray, raw: np.ndarray) -> np.ndarray:
+    """Log ratio of the two models' probability of each bucket.
+
+    Both models start from the same ``PRIOR_COUNT`` occurrences per bucket, so n-grams that
+    the target text is too small to have shown count for nothing.
+    """
+    expected = raw * (target.sum() / max(raw.sum(), 1.0))
+    return np.log(target + PRIOR_COUNT) - np.log(expected + PRIOR_COUNT)
 
 
 def log_weights(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
@@ -115,10 +119,11 @@ def resample(docs: DataFrame, target_ids: DataFrame, target_rows: int = TARGET_R
     """
     checkpoint_root(docs.sparkSession)
     target = target_ids.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(target_rows).checkpoint()
-    trusted = docs.select("doc_id", "text").join(F.broadcast(target), "doc_id")
+    judges = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(4)) == 0  # not learned from, so they score like unseen text
+    trusted = docs.select("doc_id", "text").join(F.broadcast(target.where(~judges)), "doc_id")
     ratios = log_ratios(bucket_counts(trusted), bucket_counts(docs))
     weighted = log_weights(docs, ratios).checkpoint()
-    known = weighted.join(F.broadcast(target), "doc_id")
+    known = weighted.join(F.broadcast(target.where(judges)), "doc_id")
     least = known.agg(F.percentile_approx("log_weight", missed_target, 10_000)).first()[0]
     k = weighted.where(F.col("log_weight") >= (least - NOISE_ROOM if least is not None else float("-inf"))).count()
     return gumbel_top_k(weighted, k)

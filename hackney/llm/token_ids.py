@@ -27,7 +27,9 @@ from hackney.llm.text_arrays import span_hashes, text_chunks
 OTHER, LETTER, NUMBER, SPACE, UNSURE = range(5)
 #: Code points that the tokenizer's pattern counts as white space.
 SPACES = [*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
-CACHE_PIECES = 1_000_000
+#: Slots of the table of known pieces, and token ids kept before it is emptied.
+SLOTS = np.uint64(1 << 22)
+POOL_IDS = 8_000_000
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.json", folder: str | None = None) -> str:
@@ -56,42 +58,43 @@ def _classes() -> np.ndarray:
     return table
 
 
-def _byte_letters() -> dict[int, int]:
+def _byte_letters() -> np.ndarray:
     """The printable character that stands for each byte in the vocabulary of byte-level BPE."""
-    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    hidden = [b for b in range(256) if b not in set(shown)]
-    return {b: b for b in shown} | {b: 256 + i for i, b in enumerate(hidden)}
+    letters = np.arange(256, dtype="<u4")
+    hidden = [*range(33), *range(127, 161), 173]
+    letters[hidden] = 256 + np.arange(len(hidden))
+    return letters
 
 
 class TokenIds:
-    """Encodes batches of texts; keeps the ids of up to ``cache_pieces`` distinct pieces."""
+    """Encodes batches of texts; remembers the ids of the pieces it has met, within bounds."""
 
-    def __init__(self, definition: str, cache_pieces: int = CACHE_PIECES):
+    def __init__(self, definition: str, pool_ids: int = POOL_IDS):
         self.tokenizer = Tokenizer.from_str(definition)
         self.specials = [t["content"] for t in json.loads(definition)["added_tokens"]]
         self.model = self.tokenizer.model
         self.classes = _classes()
         self.letters = _byte_letters()
-        self.cache_pieces = cache_pieces
+        self.pool_ids = pool_ids
         self._forget()
 
     def _forget(self) -> None:
-        self.known = np.zeros(0, dtype=np.uint64)  # sorted hashes of the pieces met so far
-        self.known_at = np.zeros(0, dtype=np.int64)  # where each piece's ids start
-        self.known_n = np.zeros(0, dtype=np.int64)
+        """Empty the table of known pieces: a slot per hash, with the piece's place and number of ids in the pool."""
+        self.slot_hash = np.zeros(SLOTS, dtype=np.uint64)
+        self.slot_at = np.zeros(SLOTS, dtype=np.int32)
+        self.slot_n = np.zeros(SLOTS, dtype=np.int32)
         self.pool = np.zeros(0, dtype=np.uint32)
 
-    def _learn(self, hashes: np.ndarray, pieces: list[str]) -> None:
-        encode, letters = self.model.tokenize, self.letters
-        ids = [[t.id for t in encode(p.encode().decode("latin-1").translate(letters))] for p in pieces]
-        counts = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids))
-        at = len(self.pool) + np.cumsum(counts) - counts
+    def _learn(self, hashes: np.ndarray, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Encode new pieces, written in byte letters; returns where the ids of each start in the pool, and their number."""
+        encode = self.model.tokenize
+        ids = [[t.id for t in encode(p)] for p in pieces]
+        counts = np.fromiter(map(len, ids), dtype=np.int32, count=len(ids))
+        at = (len(self.pool) + np.cumsum(counts) - counts).astype(np.int32)
         self.pool = np.concatenate([self.pool, np.fromiter((i for x in ids for i in x), dtype=np.uint32, count=int(counts.sum()))])
-        known = np.concatenate([self.known, hashes])
-        order = np.argsort(known, kind="stable")
-        self.known = known[order]
-        self.known_at = np.concatenate([self.known_at, at])[order]
-        self.known_n = np.concatenate([self.known_n, counts])[order]
+        slots = hashes % SLOTS
+        self.slot_hash[slots], self.slot_at[slots], self.slot_n[slots] = hashes, at, counts  # a later piece takes a shared slot
+        return at, counts
 
     def _pieces(self, chars: np.ndarray, kinds: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Sorted start positions of the pieces that the tokenizer's pattern cuts."""
@@ -132,8 +135,8 @@ class TokenIds:
         data = np.frombuffer(raw, dtype=np.uint8)
         text = raw.decode()
         chars = np.frombuffer(text.encode("utf-32-le"), dtype=np.uint32)
-        heads = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
-        bounds = heads[byte_bounds]
+        heads = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))  # where each character's bytes start
+        bounds = np.searchsorted(heads, byte_bounds)
         kinds = self.classes[chars]
         unsure = kinds == UNSURE
         slow = set(np.searchsorted(bounds, np.flatnonzero(unsure), side="right") - 1) if unsure.any() else set()
@@ -144,24 +147,22 @@ class TokenIds:
                 at = text.find(special, at + 1)
         starts = self._pieces(chars, kinds, bounds)
         ends = np.append(starts[1:], len(chars))
-        owner = np.searchsorted(bounds, starts, side="right") - 1
         hashes = span_hashes(chars, starts, ends)
-        distinct, example, which = np.unique(hashes, return_index=True, return_inverse=True)
-        if len(self.known) > self.cache_pieces:
+        if len(self.pool) > self.pool_ids:
             self._forget()
-        at = np.searchsorted(self.known, distinct)
-        fresh = np.ones(len(distinct), dtype=bool)
-        inside = at < len(self.known)
-        fresh[inside] = self.known[at[inside]] != distinct[inside]
-        if fresh.any():
-            where = example[fresh]
-            self._learn(distinct[fresh], [text[a:b] for a, b in zip(starts[where].tolist(), ends[where].tolist())])
-            at = np.searchsorted(self.known, distinct)
-        piece = at[which]
-        n, first = self.known_n[piece], self.known_at[piece]
-        put = np.cumsum(n) - n
-        ids = self.pool[np.repeat(first - put, n) + np.arange(int(n.sum()))]
-        counts = np.bincount(owner, weights=n, minlength=n_texts).astype(np.int64)
+        slots = hashes % SLOTS
+        first, n = self.slot_at[slots], self.slot_n[slots]
+        unknown = np.flatnonzero(self.slot_hash[slots] != hashes)
+        if len(unknown):
+            distinct, example, which = np.unique(hashes[unknown], return_index=True, return_inverse=True)
+            where = unknown[example]
+            spelled = self.letters[data].tobytes().decode("utf-32-le")
+            spans = zip(heads[starts[where]].tolist(), heads[ends[where]].tolist())
+            at, counts = self._learn(distinct, [spelled[a:b] for a, b in spans])
+            first[unknown], n[unknown] = at[which], counts[which]
+        stops = np.cumsum(n, dtype=np.int32)
+        ids = self.pool[np.repeat(first - (stops - n), n) + np.arange(stops[-1], dtype=np.int32)]
+        counts = np.diff(np.append(0, stops).astype(np.int64)[np.searchsorted(starts, bounds)])
         if slow:
             parts = np.split(ids, np.cumsum(counts)[:-1])
             for i in slow:
