@@ -96,7 +96,8 @@ def gumbel_top_k(weighted: DataFrame, k: int, seed: int = 0) -> DataFrame:
     """
     uniform = (F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     keyed = weighted.withColumn("key", F.col("log_weight") - F.log(-F.log(uniform)))
-    keyed = keyed.withColumn("step", F.floor(F.greatest(F.least("key", F.lit(1e6)), F.lit(-1e6)) * KEY_STEPS))
+    bounded = F.greatest(F.least("key", F.lit(1e6)), F.lit(-1e6))  # these two skip NULL
+    keyed = keyed.withColumn("step", F.when(F.col("key").isNotNull(), F.floor(bounded * KEY_STEPS)))
     above = Window.orderBy(F.desc("step")).rowsBetween(Window.unboundedPreceding, -1)
     steps = keyed.where("key is not null").groupBy("step").count().withColumn("above", F.coalesce(F.sum("count").over(above), F.lit(0)))
     edge = steps.where((F.col("above") < k) & (F.col("above") + F.col("count") >= k)).first()
