@@ -115,8 +115,11 @@ def scale_and_round(x: str | Column, scale: float = 1.0, digits: int = 2) -> Col
 
 
 def share_percent(part: str | Column, whole: str | Column, digits: int = 2) -> Column:
-    """``part / whole * 100`` rounded half away from zero; NULL for an empty whole."""
-    return F.round(F.try_divide(col(part), col(whole)) * F.lit(100.0), digits)
+    """``100 * part / whole`` rounded half away from zero; NULL for an empty whole.
+
+    Multiplying first keeps midpoints such as 29 of 800 (3.625) exact, so they round up.
+    """
+    return F.round(F.try_divide(col(part) * F.lit(100.0), col(whole)), digits)
 
 
 def speed_mph(distance: str | Column = S.DISTANCE, minutes: str | Column = "duration_minutes") -> Column:

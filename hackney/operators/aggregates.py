@@ -52,27 +52,28 @@ def with_share_of_total(counts: DataFrame, count_col: str = "trip_count", alias:
     return counts.withColumn(alias, TF.share_percent(F.col(count_col), total, digits))
 
 
+def _varies(x: str) -> Column:
+    """True when the group has two different values; merged variances of a constant are not exactly zero."""
+    return F.min(x) < F.max(x)
+
+
 def guarded_correlation(x: str, y: str) -> Column:
     """Pearson correlation; NULL when fewer than two rows or a column is constant.
 
     Spark's ``corr`` divides by zero for a constant column (an error under ANSI
     mode, NaN otherwise); this form returns NULL in those cases instead.
     """
-    sx, sy = F.stddev_samp(x), F.stddev_samp(y)
-    r = F.try_divide(F.covar_samp(x, y), sx * sy)
-    ok = (F.count(F.lit(1)) >= 2) & (sx > 0) & (sy > 0)
-    return F.when(ok & ~F.isnan(r), r)
+    r = F.try_divide(F.covar_samp(x, y), F.stddev_samp(x) * F.stddev_samp(y))
+    return F.when(_varies(x) & _varies(y) & ~F.isnan(r), r)
 
 
 def least_squares(x: str, y: str) -> list[Column]:
-    """Slope, intercept and r-squared of the least-squares line ``y = a + b x``."""
-    var_x = F.var_samp(x)
-    slope = F.try_divide(F.covar_samp(x, y), var_x)
-    ok = (F.count(F.lit(1)) >= 2) & (var_x > 0)
-    slope_ok = F.when(ok & ~F.isnan(slope), slope)
+    """Slope, intercept and r-squared of the least-squares line ``y = a + b x``; NULL when ``x`` is constant."""
+    slope = F.try_divide(F.covar_samp(x, y), F.var_samp(x))
+    slope_ok = F.when(_varies(x) & ~F.isnan(slope), slope)
     intercept = F.avg(y) - slope_ok * F.avg(x)
     r = guarded_correlation(x, y)
-    return [slope_ok.alias("slope"), F.when(ok, intercept).alias("intercept"), F.when(ok, r * r).alias("r_squared")]
+    return [slope_ok.alias("slope"), intercept.alias("intercept"), (r * r).alias("r_squared")]
 
 
 def approx_quantile(value: str | Column, q: float, accuracy: int) -> Column:
@@ -101,36 +102,6 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     return df.orderBy(*order).limit(k)
 
 
-def take_prefix(df: DataFrame, n: int) -> DataFrame:
-    """The first ``n`` rows in scan order, without funnelling them through one task.
-
-    ``limit(n)`` under a later operator plans a single-partition exchange that
-    every selected row passes through.  Here each row gets its position within its
-    partition, one small aggregate counts rows per partition, and a window over
-    those per-partition counts (one row per input partition) gives each partition
-    its offset.  Rows with ``offset + position < n`` are kept, in their own
-    partitions.  Per-partition counts do not depend on row order, so even where
-    a recomputed partition (after a lost task, or behind a shuffle) yields its
-    rows in another order, exactly ``min(n, rows)`` rows are kept, each a row of
-    the input; over a plain scan the same rows are kept every time.
-    """
-    low_bits = (1 << 33) - 1
-    tagged = df.withColumn("_row_id", F.monotonically_increasing_id()).withColumns(
-        {
-            "_part": F.shiftright(F.col("_row_id"), 33),
-            "_pos": F.col("_row_id").bitwiseAND(F.lit(low_bits)),
-        }
-    )
-    per_part = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
-    offsets = per_part.withColumn(
-        "_offset",
-        F.sum("_rows").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
-    ).select("_part", F.coalesce("_offset", F.lit(0)).alias("_offset"), "_rows")
-    kept = offsets.where(F.col("_offset") < n).select("_part", "_offset")
-    out = tagged.join(F.broadcast(kept), "_part").where(F.col("_offset") + F.col("_pos") < n)
-    return out.select(*df.columns)
-
-
 def trailing_day_totals(daily: DataFrame, date_col: str, count_col: str, days: int = 7, alias: str = "trips_7d") -> DataFrame:
     """Add, for each date, the sum of ``count_col`` over it and the ``days - 1`` days before.
 

@@ -101,8 +101,8 @@ def preview_rows(clean: DataFrame, n: int = 10) -> DataFrame:
 
 
 def limit_rows(clean: DataFrame, n: int = 2_000_000) -> DataFrame:
-    """Any ``n`` clean rows: the first ``n`` in scan order, kept in their own partitions."""
-    return A.take_prefix(clean, n)
+    """Any ``n`` clean rows, or all if there are fewer."""
+    return clean.limit(n)
 
 
 def unpivot_duration_stats(stats: DataFrame) -> DataFrame:
@@ -127,7 +127,7 @@ def _loaded_files(spark: SparkSession, ledger_path: str) -> set[str]:
 
 def load_file(raw: DataFrame, name: str, table_path: str) -> None:
     """Clean one source file's records into the table, replacing only that file's leaf folders."""
-    batch = clean_trips(raw.where(F.col(S.SOURCE_FILE) == name))
+    batch = clean_trips(raw.where(F.col(S.SOURCE_FILE) == name)).hint("rebalance", S.PICKUP_DATE)
     (
         batch.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

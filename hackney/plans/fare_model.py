@@ -28,29 +28,29 @@ from hackney.functions import trip_fields as TF
 from hackney.plans.common import clean_trip_records
 from hackney.sources.workspace import checkpoint_root, run_folder
 
-FEATURE_NUMBERS = [S.DISTANCE, "duration_minutes"]
+FEATURE_NUMBERS = [S.DISTANCE, "duration_minutes", "duration_unknown"]
 FEATURE_CODES = [S.PICKUP_HOUR, S.PICKUP_ZONE, S.DROPOFF_ZONE]
 HOLDOUT_PERCENT = 20
 
 
 def model_rows(clean: DataFrame, max_minutes: float = 240.0) -> DataFrame:
-    """One row per trip id with the features and the fare; trips without a usable duration are left out.
+    """One row per trip id with the features and the fare; none is left out.
 
-    A missing zone becomes code 0, its own category.
+    A missing zone becomes code 0, its own category.  A duration that is missing, not
+    positive or ``max_minutes`` or longer counts as unknown: 0 minutes and a flag.
     """
-    unique = clean.dropDuplicates([S.TRIP_ID])
-    rows = unique.select(
+    minutes = TF.duration_minutes()
+    usable = F.coalesce((minutes > 0) & (minutes < max_minutes), F.lit(False))
+    return clean.dropDuplicates([S.TRIP_ID]).select(
         S.TRIP_ID,
         F.col(S.FARE).alias("label"),
-        S.DISTANCE,
-        TF.duration_minutes().alias("duration_minutes"),
+        F.nanvl(S.DISTANCE, F.lit(0.0)).alias(S.DISTANCE),
+        F.when(usable, minutes).otherwise(0.0).alias("duration_minutes"),
+        F.when(usable, 0.0).otherwise(1.0).alias("duration_unknown"),
         S.PICKUP_HOUR,
         F.coalesce(F.col(S.PICKUP_ZONE), F.lit(0)).alias(S.PICKUP_ZONE),
         F.coalesce(F.col(S.DROPOFF_ZONE), F.lit(0)).alias(S.DROPOFF_ZONE),
-    )
-    return rows.where(
-        (F.col("duration_minutes") > 0) & (F.col("duration_minutes") < max_minutes) & ~F.isnan(S.DISTANCE) & ~F.isnan("label")
-    )
+    ).where(~F.isnan("label"))  # a fare that is not a number cannot be estimated
 
 
 def holdout_flag(percent: int = HOLDOUT_PERCENT) -> Column:

@@ -49,8 +49,11 @@ def duplicate_trip_ids(raw: DataFrame) -> DataFrame:
 
 
 def deduplicate_trips(raw: DataFrame) -> DataFrame:
-    """One record per trip id (copies of a resent record are identical), nothing else filtered."""
-    return raw.dropDuplicates([S.TRIP_ID])
+    """One record per trip id, nothing else filtered.
+
+    Copies of a resent record are equal in every column, so equal rows are all there is to collapse.
+    """
+    return raw.distinct()
 
 
 def late_arrivals_by_file(raw: DataFrame) -> DataFrame:

@@ -103,21 +103,23 @@ def repeated_lines(text: DataFrame) -> DataFrame:
 def text_feed_balance(text: DataFrame) -> DataFrame:
     """Per source file: lines, lines that clean into trips, lines without a parsable pickup, and repeated lines.
 
-    One scan: parsing and the cleaning rule are evaluated per line and counted
-    in the same aggregate; repeats are counted from ``repeated_lines``.
+    One scan: equal lines of a file are grouped first, so each distinct line is parsed
+    once and counts as often as it occurs.
     """
-    parsed = parse_trip_text(text)
-    counts = parsed.groupBy(S.SOURCE_FILE).agg(
-        F.count(F.lit(1)).alias("line_count"),
-        F.count(F.when(F.coalesce(clean_condition(), F.lit(False)), 1)).alias("clean_count"),
-        F.count(F.when(F.col(S.PICKUP).isNull(), 1)).alias("bad_pickup_count"),
-    )
-    repeats = repeated_lines(text).groupBy(S.SOURCE_FILE).agg(F.count(F.lit(1)).alias("repeated_line_count"))
+    fields = F.first(F.struct(*S.TEXT_FIELDS)).alias("_fields")
+    lines = text.groupBy(S.SOURCE_FILE, line_content().alias("_content")).agg(F.count(F.lit(1)).alias("_copies"), fields)
+    parsed = parse_trip_text(lines.select(S.SOURCE_FILE, "_copies", "_fields.*"))
+
+    def counted(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("_copies")).otherwise(0))
+
     return (
-        counts.join(repeats, S.SOURCE_FILE, "left")
-        .select(
-            S.SOURCE_FILE, "line_count", "clean_count", "bad_pickup_count",
-            F.coalesce("repeated_line_count", F.lit(0)).alias("repeated_line_count"),
+        parsed.groupBy(S.SOURCE_FILE)
+        .agg(
+            F.sum("_copies").alias("line_count"),
+            counted(clean_condition()).alias("clean_count"),
+            counted(F.col(S.PICKUP).isNull()).alias("bad_pickup_count"),
+            F.sum(F.col("_copies") - 1).alias("repeated_line_count"),
         )
         .transform(A.sorted_small, S.SOURCE_FILE)
     )
@@ -125,8 +127,11 @@ def text_feed_balance(text: DataFrame) -> DataFrame:
 
 def store_clean_text(text: DataFrame, table_path: str) -> DataFrame:
     """Clean parsed lines, store them partitioned by pickup date (replacing the table), read back."""
-    write_partitioned_parquet(clean_trip_text(text), table_path, S.PICKUP_DATE)
-    return read_parquet(text.sparkSession, table_path)
+    clean = clean_trip_text(text)
+    write_partitioned_parquet(clean, table_path, S.PICKUP_DATE)
+    # a table without a single clean line has no file to take the schema from
+    fields = sorted(clean.schema.fields, key=lambda field: field.name == S.PICKUP_DATE)
+    return read_parquet(text.sparkSession, table_path, T.StructType(fields))
 
 
 @dataclass

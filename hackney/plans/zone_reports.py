@@ -127,7 +127,7 @@ def zone_revenue_share_by_borough(trips: DataFrame, zones: DataFrame) -> DataFra
     named = attach_zone_attributes(per_zone, zones, S.PICKUP_ZONE, {"borough": "borough"})
     district_total = F.sum("total_revenue").over(Window.partitionBy("borough"))
     return (
-        named.withColumn("revenue_percent", F.round(F.try_divide(F.col("total_revenue"), district_total) * 100.0, 2))
+        named.withColumn("revenue_percent", TF.share_percent("total_revenue", district_total))
         .select("borough", S.PICKUP_ZONE, "trip_count", "total_revenue", "revenue_percent")
         .transform(A.sorted_small, "borough", S.PICKUP_ZONE)
     )

@@ -37,15 +37,16 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
     return reader.csv(path)
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Write a CSV folder with a header, replacing earlier output.
+def write_csv(df: DataFrame, path: str, single_file: bool = False, by: Sequence[str] = (), append: bool = False) -> None:
+    """Write a CSV folder with a header, replacing earlier output unless ``append``; ``by`` gives a folder per value.
 
     Text is written as is (no trimming), times at microsecond precision and
     doubles in Java's shortest round-trip form, so reading back restores them.
     """
     out = df.coalesce(1) if single_file else df
     (
-        out.write.mode("overwrite")
+        out.write.mode("append" if append else "overwrite")
+        .partitionBy(*by)
         .option("header", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)

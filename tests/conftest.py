@@ -1,4 +1,4 @@
-"""Shared fixtures: one local Spark session, the test tables, and a SQL engine over them.
+"""Shared fixtures: one local Spark session, the test tables.
 
 The folder holding the ``sf0.001``, ``sf0.01``, ``sf0.1`` and ``odd`` table sets
 is taken from the ``TEST_DATA_DIR`` environment variable.
@@ -6,17 +6,12 @@ is taken from the ``TEST_DATA_DIR`` environment variable.
 
 from __future__ import annotations
 
-import math
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["trip_records", "trip_text", "taxi_zones"]
-
-
 def data_dir() -> str:
     path = os.environ.get("TEST_DATA_DIR")
     if not path:
@@ -50,34 +45,3 @@ def tables_root() -> str:
 @pytest.fixture
 def scratch(tmp_path) -> str:
     return str(tmp_path)
-
-
-def sql_engine(tables_dir: str) -> duckdb.DuckDBPyConnection:
-    """DuckDB with the table set registered as views under their names."""
-    con = duckdb.connect()
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
-    return con
-
-
-def _close(a, b) -> bool:
-    if isinstance(a, float) or isinstance(b, float):
-        if a is None or b is None:
-            return a is None and b is None
-        if math.isnan(a) and math.isnan(b):
-            return True
-        return abs(a - b) <= 1e-9 * max(1.0, abs(a), abs(b))
-    return a == b
-
-
-def _key(row):
-    return tuple((0, str(v)) if v is not None else (-1, "") for v in row)
-
-
-def assert_same_rows(actual: list[tuple], expected: list[tuple], ordered: bool = False) -> None:
-    """Rows equal as multisets (or in order), doubles within a relative 1e-9."""
-    a = actual if ordered else sorted(actual, key=_key)
-    e = expected if ordered else sorted(expected, key=_key)
-    assert len(a) == len(e), f"{len(a)} rows, expected {len(e)}"
-    for x, y in zip(a, e):
-        assert len(x) == len(y) and all(_close(p, q) for p, q in zip(x, y)), f"{x} != {y}"

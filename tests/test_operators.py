@@ -12,23 +12,32 @@ from hackney.operators import aggregates as A
 from hackney.operators import cleaning as C
 from hackney.plans import quality as Q
 from hackney.plans import trip_reports as TR
+from hackney.plans.clean_table import limit_rows
 
 
-def test_take_prefix_keeps_exactly_n_rows_of_the_input(spark):
-    df = spark.range(0, 1000, numPartitions=7).withColumn("v", F.col("id") % 13)
-    for n in (0, 1, 141, 142, 999, 1000, 5000):
-        out = A.take_prefix(df, n)
-        got = [tuple(r) for r in out.collect()]
-        assert len(got) == min(n, 1000)
-        assert len(set(got)) == len(got)
-        assert set(got) <= {tuple(r) for r in df.collect()}
-        assert out.columns == df.columns
+def test_any_rows_are_exactly_as_many_as_asked_for(spark):
+    plain = spark.range(0, 1000, numPartitions=7).withColumn("v", F.col("id") % 13)
+    for df in (plain, plain.repartition("id")):  # a scan, and a shuffle whose partitions adaptive execution merges
+        for n in (0, 1, 142, 1000, 5000):
+            out = limit_rows(df, n)
+            got = {tuple(r) for r in out.collect()}
+            assert len(got) == out.count() == min(n, 1000)
+            assert got <= {tuple(r) for r in df.collect()}
 
 
-def test_take_prefix_keeps_repeated_rows_as_often_as_they_occur(spark):
-    df = spark.createDataFrame([(1,)] * 5 + [(2,)] * 3, "x int").repartition(3)
-    got = Counter(r[0] for r in A.take_prefix(df, 6).collect())
-    assert sum(got.values()) == 6 and got[1] <= 5 and got[2] <= 3
+def test_percent_midpoints_round_away_from_zero(spark):
+    counts = spark.createDataFrame([(1, 29), (2, 771)], "passenger_count int, trip_count long")
+    got = {r.passenger_count: r.percent for r in A.with_share_of_total(counts).collect()}
+    assert got == {1: 3.63, 2: 96.38}
+
+
+def test_constant_columns_have_no_correlation_or_line(spark):
+    rows = [(7.7, 5.0 + i % 11) for i in range(300)]
+    df = spark.createDataFrame(rows, "x double, y double").repartition(3)
+    got = df.agg(A.guarded_correlation("x", "y").alias("r"), A.guarded_correlation("y", "x").alias("q"), *A.least_squares("x", "y")).first()
+    assert tuple(got) == (None,) * 5
+    line = df.agg(*A.least_squares("y", "x")).first()
+    assert abs(line.slope) < 1e-9 and abs(line.intercept - 7.7) < 1e-9 and line.r_squared is None
 
 
 def test_trailing_day_totals_match_brute_force(spark):
@@ -116,7 +125,7 @@ def test_late_arrivals_sum_to_the_file_rows(spark):
 
 
 def test_approx_distinct_counts_stay_within_five_percent(spark, tables_root):
-    from conftest import sql_engine
+    from trip_checks import sql_engine
 
     tables = f"{tables_root}/sf0.01"
     from hackney.plans.common import clean_trip_records

@@ -94,7 +94,7 @@ def test_width_sweep_leaves_the_session_setting_alone(spark, tables_root):
 
 def test_timing_jobs_report_every_label(spark, tables_root, scratch):
     clean = clean_trip_records(spark, f"{tables_root}/sf0.001")
-    cache = W.cache_timing_benchmark(clean, n=500, out_dir=f"{scratch}/cache").collect()
+    cache = W.cache_timing_benchmark(clean, out_dir=f"{scratch}/cache").collect()
     assert [r.label for r in cache] == ["no_cache", "cache_fill", "cached"] and all(r.seconds > 0 for r in cache)
     before = spark.conf.get("spark.sql.shuffle.partitions")
     shuffle = W.shuffle_timing_benchmark(clean, widths=(2, 4), out_dir=f"{scratch}/shuffle").collect()

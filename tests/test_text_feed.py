@@ -51,3 +51,14 @@ def test_repeats_and_balance_match_brute_force(spark):
         repeats[f] += 1
     balance = {r.source_file: tuple(r)[1:] for r in TXT.text_feed_balance(text).collect()}
     assert balance == {"a.csv": (8, 6, 1, repeats["a.csv"]), "b.csv": (3, 1, 2, repeats["b.csv"])}
+
+
+def test_nightly_chain_reports_on_a_feed_without_one_clean_line(spark, scratch):
+    from hackney import schema as S
+    from hackney.plans.text_feed import nightly_trip_reports
+    from hackney.sources.files import write_csv
+
+    broken = spark.createDataFrame([tuple("x" for _ in S.TEXT_FIELDS)], S.TEXT_SCHEMA)  # made up: no field parses
+    write_csv(broken, f"{scratch}/csv")
+    sizes = {r.report: r.row_count for r in nightly_trip_reports(spark, f"{scratch}/csv", f"{scratch}/out").collect()}
+    assert len(sizes) == 6 and sizes.pop("trip_duration_stats") == 1 and set(sizes.values()) == {0}
