@@ -83,7 +83,9 @@ def size_classes(largest: int, percent: int) -> tuple[np.ndarray, np.ndarray, np
         low.append(low[-1] * 100 // percent + 1)
         small = low[-1] - 1
         differ = (small + small * 100 // percent) * (100 - percent) // (100 + percent)
-        spare.append(1 + -(-(differ + 1) // 25))
+        # pieces that chance leaves empty in the smallest set of the class, with room for bad luck
+        empty = (differ + 1) * np.exp(-low[-2] / (differ + 1))
+        spare.append(int(np.ceil(1 + 1.3 * empty + 4 * np.sqrt(empty))))
         pieces.append(differ + 1 + spare[-1] if differ else 0)  # without a difference, the sets are equal
     return np.array(low[:-1]), np.array(pieces), np.array(spare)
 
