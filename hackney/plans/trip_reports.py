@@ -262,6 +262,21 @@ def zone_hour_demand(trips: DataFrame) -> DataFrame:
     )
 
 
+def hourly_occupancy_by_zone(trips: DataFrame) -> DataFrame:
+    """Per pickup zone and hour: trips, mean party size, and the percent of trips without a passenger count.
+
+    A count keyed as 0 is not missing, but is no party either.
+    """
+    passengers = F.col(S.PASSENGERS)
+    missing = TF.share_percent(F.count(F.when(passengers.isNull(), 1)), F.count(F.lit(1)))
+    return (
+        trips.where(F.col(S.PICKUP_ZONE).isNotNull())
+        .groupBy(S.PICKUP_ZONE, S.PICKUP_HOUR)
+        .agg(_trip_count(), F.avg(F.when(passengers >= 1, passengers)).alias("avg_passengers"), missing.alias("missing_percent"))
+        .transform(A.sorted_small, S.PICKUP_ZONE, S.PICKUP_HOUR)
+    )
+
+
 def revenue_per_mile_by_zone(trips: DataFrame) -> DataFrame:
     """Per pickup zone: trips and the mean per-trip total per mile, to 2 places."""
     return (
@@ -419,6 +434,10 @@ def run_zone_hour_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
     return zone_hour_demand(clean_trip_records(spark, tables_dir))
 
 
+def run_hourly_occupancy_by_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return hourly_occupancy_by_zone(clean_trip_records(spark, tables_dir))
+
+
 def run_revenue_per_mile_by_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
     return revenue_per_mile_by_zone(clean_trip_records(spark, tables_dir))
 
@@ -597,6 +616,13 @@ SELECT pickup_zone, pickup_hour, count(*) AS trip_count, avg(fare_amount) AS avg
 FROM clean WHERE pickup_zone IS NOT NULL GROUP BY 1, 2 ORDER BY 1, 2
 """
 
+HOURLY_OCCUPANCY_BY_ZONE_SQL = CLEAN_TRIPS_CTE + """
+SELECT pickup_zone, pickup_hour, count(*) AS trip_count,
+       avg(passenger_count) FILTER (WHERE passenger_count >= 1) AS avg_passengers,
+       round(100.0 * count(*) FILTER (WHERE passenger_count IS NULL) / count(*), 2) AS missing_percent
+FROM clean WHERE pickup_zone IS NOT NULL GROUP BY 1, 2 ORDER BY 1, 2
+"""
+
 REVENUE_PER_MILE_BY_ZONE_SQL = CLEAN_TRIPS_CTE + """
 SELECT pickup_zone, count(*) AS trip_count, round(avg(total_amount / trip_distance), 2) AS avg_revenue_per_mile
 FROM clean WHERE pickup_zone IS NOT NULL GROUP BY 1 ORDER BY 1

@@ -31,6 +31,12 @@ def test_percent_midpoints_round_away_from_zero(spark):
     assert got == {1: 3.63, 2: 96.38}
 
 
+def test_occupancy_tells_missing_counts_from_zero(spark):
+    rows = [(1, 8, None), (1, 8, 0), (1, 8, 2), (1, 8, 5), (1, 9, 0), (None, 8, 1)]
+    trips = spark.createDataFrame(rows, "pickup_zone int, pickup_hour int, passenger_count int")
+    assert [tuple(r) for r in TR.hourly_occupancy_by_zone(trips).collect()] == [(1, 8, 4, 3.5, 25.0), (1, 9, 1, None, 0.0)]
+
+
 def test_constant_columns_have_no_correlation_or_line(spark):
     rows = [(7.7, 5.0 + i % 11) for i in range(300)]
     df = spark.createDataFrame(rows, "x double, y double").repartition(3)
