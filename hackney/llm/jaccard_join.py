@@ -90,8 +90,8 @@ def size_classes(largest: int, percent: int) -> tuple[np.ndarray, np.ndarray, np
     return np.array(low[:-1]), np.array(pieces), np.array(spare)
 
 
-def piece_hashes(shingles: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Routing keys: a hash of each piece of each set, and the set's index.
+def piece_hashes(shingles: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Routing keys: a hash of each piece of each set, the set's index, and the size class of the pairs it can find.
 
     If ``k`` differences are possible, a set has ``k + 1 + spare`` pieces, so that two linked
     sets agree on more than ``spare`` of them.  Pieces without shingles give no key, unless
@@ -102,7 +102,7 @@ def piece_hashes(shingles: np.ndarray, bounds: np.ndarray, percent: int) -> tupl
     own_class = np.searchsorted(low, sizes, side="right") - 1
     owner = np.repeat(np.arange(len(sizes)), sizes)
     content = mixed(shingles ^ np.uint64(0x5BF03635D3A52C11))
-    keys, sets = [], []
+    keys, sets, groups = [], [], []
     for step in (0, 1):  # as the smaller and as the larger set of a pair
         group = own_class - step
         m = np.where((group >= 0) & (sizes > 0), n_pieces[np.maximum(group, 0)], 0)
@@ -116,14 +116,16 @@ def piece_hashes(shingles: np.ndarray, bounds: np.ndarray, percent: int) -> tupl
         place = (group[doc[starts]] * (1 << 32) + piece[starts]).astype(np.uint64)
         keys.append(mixed(sums + mixed(place)))
         sets.append(doc[starts])
+        groups.append(group[doc[starts]])
         filled = np.bincount(doc[starts], minlength=len(sizes))
         for d in np.flatnonzero((m > 0) & (m - filled > n_spare[np.maximum(group, 0)])).tolist():
             empty = np.setdiff1d(np.arange(m[d]), piece[starts][doc[starts] == d])
             keys.append(mixed((group[d] * (1 << 32) + empty).astype(np.uint64) ^ np.uint64(0x3C3C3C3C3C3C3C3C)))
             sets.append(np.full(len(empty), d))
+            groups.append(np.full(len(empty), group[d]))
     if not keys:
-        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
-    return np.concatenate(keys).view(np.int64), np.concatenate(sets)
+        return (np.zeros(0, dtype=np.int64),) * 3
+    return np.concatenate(keys).view(np.int64), np.concatenate(sets), np.concatenate(groups)
 
 
 class ShingleIndex:
@@ -200,39 +202,48 @@ def _sets_of(texts: pa.Array, n_words: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([shingles for shingles, _ in parts]), np.concatenate([[0], np.cumsum(sizes)])
 
 
-def distinct_sets(docs: DataFrame, n_words: int) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and the two halves of the set's hash for every row."""
+def distinct_sets(docs: DataFrame, n_words: int, percent: int) -> DataFrame:
+    """``doc_id``, ``n_shingles``, ``size_class`` and the two halves of the set's hash for every row."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for words in hashed_words(batch.column("text")):
                 shingles, bounds = shingle_sets(words, n_words)
                 one, two = set_hashes(shingles, bounds)
+                sizes = np.diff(bounds)
+                classes = np.searchsorted(size_classes(int(sizes.max(initial=1)), percent)[0], sizes, side="right") - 1
                 ids = batch.column("doc_id").slice(words.first_row, words.n_docs)
                 yield pa.RecordBatch.from_arrays(
-                    [ids, pa.array(np.diff(bounds)), pa.array(one), pa.array(two)], names=["doc_id", "n_shingles", "set", "set2"]
+                    [ids, pa.array(sizes), pa.array(classes), pa.array(one), pa.array(two)],
+                    names=["doc_id", "n_shingles", "size_class", "set", "set2"],
                 )
 
-    return docs.select("doc_id", "text").mapInArrow(describe, "doc_id long, n_shingles long, set long, set2 long")
+    return docs.select("doc_id", "text").mapInArrow(describe, "doc_id long, n_shingles long, size_class long, set long, set2 long")
 
 
 def search_groups(docs: DataFrame, n_words: int, percent: int) -> DataFrame:
-    """Sets that may have links, by group: ``set`` (first half of its hash) and ``search_group``."""
+    """Sets that may have links, by group: ``member`` (a hash of set and size class) and ``search_group``.
+
+    A set takes part once with sets of its own size class or the next, and once with those of
+    the class before.  Groups stay apart by size class, as no link reaches further.
+    """
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for words in hashed_words(batch.column("text")):
                 shingles, bounds = shingle_sets(words, n_words)
                 sets, _ = set_hashes(shingles, bounds)
-                keys, owner = piece_hashes(shingles, bounds, percent)
+                keys, owner, classes = piece_hashes(shingles, bounds, percent)
                 _, first = np.unique(sets, return_index=True)
                 new = np.isin(owner, first)  # copies within the chunk would send the same keys
-                yield pa.RecordBatch.from_arrays([pa.array(keys[new]), pa.array(sets[owner[new]])], names=["key", "set"])
+                columns = [pa.array(keys[new]), pa.array(sets[owner[new]]), pa.array(classes[new])]
+                yield pa.RecordBatch.from_arrays(columns, names=["key", "set", "size_class"])
 
-    keys = docs.select("text").mapInArrow(route, "key long, set long")
-    agreeing = keys.select(F.col("set").alias("a"), F.min("set").over(Window.partitionBy("key")).alias("b"))
+    keys = docs.select("text").mapInArrow(route, "key long, set long, size_class long")
+    keys = keys.select("key", F.xxhash64("set", "size_class").alias("a"))
+    agreeing = keys.select("a", F.min("a").over(Window.partitionBy("key")).alias("b"))
     groups = connected_components(agreeing.where("a <> b"))
-    return groups.select(F.col("node").alias("set"), F.col("component").alias("search_group"))
+    return groups.select(F.col("node").alias("member"), F.col("component").alias("search_group"))
 
 
 def search_cells(docs: DataFrame, cells: DataFrame, n_words: int, percent: int) -> DataFrame:
@@ -305,11 +316,12 @@ def jaccard_classes(
     empty and blank texts have no shingles and stand alone.  An empty table gives no rows.
     """
     checkpoint_root(docs.sparkSession)
-    sets = distinct_sets(docs, n_words).checkpoint()
-    equal = sets.where("n_shingles > 0").groupBy("set", "set2", "n_shingles").agg(F.min("doc_id").alias("first_id"))
+    sets = distinct_sets(docs, n_words, percent).checkpoint()
+    equal = sets.where("n_shingles > 0").groupBy("set", "set2", "n_shingles").agg(F.min("doc_id").alias("first_id"), F.max("size_class").alias("size_class"))
     groups = search_groups(docs, n_words, percent)
-    members = equal.join(groups, "set").select(F.col("first_id").alias("doc_id"), "n_shingles", "search_group")
-    classes = connected_components(search_links(docs, members, n_words, percent, block_shingles))
+    as_member = F.array(F.xxhash64("set", "size_class"), F.xxhash64("set", F.col("size_class") - 1))
+    members = equal.select(F.col("first_id").alias("doc_id"), "n_shingles", F.explode(as_member).alias("member")).join(groups, "member")
+    classes = connected_components(search_links(docs, members.drop("member"), n_words, percent, block_shingles))
     named = equal.join(classes, F.col("first_id") == F.col("node"), "left").select(
         "set", "set2", "n_shingles", F.coalesce("component", "first_id").alias("component_id")
     )
