@@ -36,8 +36,8 @@ from hackney.sources.workspace import checkpoint_root
 
 SHINGLE_WORDS = 4
 PERCENT = 85
-#: Shingles that one search task holds in its index.
-BLOCK_SHINGLES = 1_500_000
+#: Shingles that one search task holds in its index, at some 60 bytes each.
+BLOCK_SHINGLES = 750_000
 
 
 def shingle_sets(words: Words, n_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -133,17 +133,21 @@ class ShingleIndex:
 
     def __init__(self, shingles: np.ndarray, bounds: np.ndarray, percent: int):
         self.percent, self.sizes, self.bounds = percent, np.diff(bounds), bounds
-        _, self.list_of = np.unique(shingles, return_inverse=True)
-        self.n_lists = int(self.list_of.max(initial=-1)) + 1
+        order = np.argsort(shingles, kind="stable")  # sets stay in order within each list
+        lists = np.zeros(len(shingles), dtype=np.int32)
+        ranked = shingles[order]
+        np.cumsum(ranked[1:] != ranked[:-1], out=lists[1:])
+        del ranked
+        self.n_lists = int(lists[-1]) + 1 if len(lists) else 0
+        self.list_of = np.empty_like(lists)
+        self.list_of[order] = lists
         self.left = np.ones(len(self.sizes), dtype=bool)
-        owner = np.repeat(np.arange(len(self.sizes)), self.sizes)
-        order = np.argsort(self.list_of, kind="stable")
-        self._keep(self.list_of[order], owner[order])
+        self._keep(lists, np.repeat(np.arange(len(self.sizes), dtype=np.int32), self.sizes)[order])
 
     def _keep(self, lists: np.ndarray, sets: np.ndarray) -> None:
         self.lists, self.sets = lists, sets
-        self.keys = lists * len(self.sizes) + sets  # ascending: by list, then by set
-        self.starts = np.searchsorted(lists, np.arange(self.n_lists + 1))
+        self.keys = lists.astype(np.int64) * len(self.sizes) + sets  # ascending: by list, then by set
+        self.starts = np.searchsorted(lists, np.arange(self.n_lists + 1, dtype=lists.dtype))
         self.indexed = int(self.left.sum())
 
     def remove(self, found: np.ndarray) -> None:
@@ -173,7 +177,7 @@ class ShingleIndex:
         hopeful = hopeful[(self.sizes[hopeful] * 100 >= self.percent * n) & (self.sizes[hopeful] * self.percent <= 100 * n)]
         shared = counts[hopeful]
         if n_long and len(hopeful):
-            sought = lists[n_short:, None] * len(self.sizes) + hopeful
+            sought = lists[n_short:, None].astype(np.int64) * len(self.sizes) + hopeful
             at = np.minimum(np.searchsorted(self.keys, sought), len(self.keys) - 1)
             shared = shared + (self.keys[at] == sought).sum(axis=0)
         return hopeful[100 * shared >= self.percent * (n + self.sizes[hopeful] - shared)]

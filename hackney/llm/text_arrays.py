@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 
 BASE = 0x9E3779B97F4A7C15
 BASE_INVERSE = pow(BASE, -1, 1 << 64)
-CHUNK_BYTES = 2_000_000
+CHUNK_BYTES = 1_000_000
 
 AS_IS = np.arange(256, dtype=np.uint8)
 LOWER = AS_IS.copy()
