@@ -4,9 +4,11 @@ Four kinds have a form that a pattern decides: e-mail and IP addresses, payment
 international phone numbers.  Everything else that identifies someone or opens something
 (access tokens, account numbers, local phone numbers) has no fixed form.  For these:
 
-1. every run of letters, digits and signs with enough digits in it is a candidate;
-2. labelers vote on it, each from its own view: its pattern, the words before it (looked
-   up in a gazetteer), the signs around it, and how random it looks.  Any may abstain;
+1. labelers vote on every run of letters, digits and signs, each from its own view: its
+   pattern, the words before it (looked up in a gazetteer), the signs around it, and how
+   random it looks.  Any may abstain;
+2. a run is a candidate if its pattern, the words before it or its looks speak for it, and
+   so is every longer number, to learn from;
 3. expectation-maximisation estimates how reliable each labeler is from how they agree over
    the whole corpus, without any labelled data, and so how likely each candidate is private;
 4. a logistic classifier learns these likelihoods from the candidate's own features as well
@@ -38,14 +40,18 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])([0-9]++)\.([0-9]++)\.([0-9]++)\.([0-9]++)")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_DIGIT = re.compile(r"[0-9@]")
 
-_CANDIDATE = re.compile(r"[A-Za-z0-9_+/=-]{8,}+|\(?[0-9]{2,4}\)?(?:[ .-][0-9]{2,4}){1,4}")
+# an equals sign belongs to a run only as padding at its end, else it parts a name from its value
+_CANDIDATE = re.compile(r"[A-Za-z0-9_+/-]{8,}+(?:={1,2}(?![A-Za-z0-9_+/=-]))?|\(?[0-9]{2,4}\)?(?:[ .-][0-9]{2,4}){1,4}")
 _IDENTIFIER = re.compile(
     r"[0-9a-fA-F]{32,}|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|(?:AKIA|ASIA)[A-Z0-9]{16}|(?:sk|pk|rk|ghp|gho|xox[bp])[_-][\w-]{16,}"
     r"|[0-9]{3}-[0-9]{2}-[0-9]{4}|\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}|[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}"
 )
 _PLAIN_NUMBER = re.compile(r"(?:19|20)[0-9]{2}[ ./-][0-9]{1,2}(?:[ ./-][0-9]{1,2})?|[0-9]{1,2}[./-][0-9]{1,2}[./-](?:19|20)?[0-9]{2}|[0-9]{1,3}(?:[ .][0-9]{3})+")
+_PLAIN_WORDS = re.compile(r"[-_/+]*+(?:(?:[A-Z]?[a-z]++|[A-Z]++)(?:[-_/+]++|=*+\Z))*+")
+#: Where upper case, lower case and digits take turns, other than after a word's capital.
+_TURN = re.compile(r"(?<=[a-z])[A-Z]|(?<=[A-Z][A-Z])[a-z]|(?<=[0-9])[A-Za-z]|(?<=[A-Za-z])[0-9]")
+_DIGIT = re.compile(r"[0-9]")
 _WORD = re.compile(r"[^\W\d_]+")
 #: Words that announce something private, and words that announce a harmless number.
 PRIVATE_WORDS = frozenset(
@@ -95,17 +101,21 @@ def candidates(text: str, taken: list[Span]) -> Iterator[tuple[int, int, tuple[i
     for m in _CANDIDATE.finditer(text):
         start, end = m.span()
         body = m[0]
-        n_digits = sum("0" <= c <= "9" for c in body)
-        if n_digits < 4 or any(a < end and start < b for a, b in covered):
+        before = _WORD.findall(text[max(0, start - 40) : start].lower())[-3:]
+        word = 1 if not PRIVATE_WORDS.isdisjoint(before) else -1 if not HARMLESS_WORDS.isdisjoint(before) else 0
+        plain = _PLAIN_WORDS.fullmatch(body) is not None
+        identifier = _IDENTIFIER.fullmatch(body) is not None
+        if plain and word < 1 and not identifier:
             continue
+        n_digits = len(_DIGIT.findall(body))
         letters = any(c.isalpha() for c in body)
-        before = _WORD.findall(text[max(0, start - 40) : start].lower())[-3:]
+        distinct = len(set(body))
+        random = 1 if len(body) >= 16 and distinct >= 10 and 5 * len(_TURN.findall(body)) >= len(body) else -1 if distinct <= 3 else 0
+        if n_digits < 4 and not identifier and word < 1 and random < 1 or any(a < end and start < b for a, b in covered):
+            continue
+        pattern = 1 if identifier else -1 if plain or _PLAIN_NUMBER.fullmatch(body) or len(body) < 7 else 0
         around = text[max(0, start - 3) : start].strip(), text[end : end + 1]
-        pattern = 1 if _IDENTIFIER.fullmatch(body) else -1 if _PLAIN_NUMBER.fullmatch(body) or len(body) < 7 else 0
-        word = 1 if PRIVATE_WORDS.intersection(before) else -1 if HARMLESS_WORDS.intersection(before) else 0
         signs = 1 if around[0][-1:] in ("=", ":", '"', "'", "#") and around[0] else -1 if around[0][-1:] in ("$", "€", "£") and around[0] or around[1] == "%" else 0
-        distinct = len(set(body))
-        random = 1 if letters and len(body) >= 16 and distinct >= 10 else -1 if distinct <= 3 else 0
         length = min(len(body) // 8, 5)
         yield start, end, (pattern, word, signs, random, length, min(4, 5 * n_digits // len(body)), int(letters))
 
@@ -117,9 +127,12 @@ def labeler_reliability(patterns: np.ndarray, counts: np.ndarray, rounds: int =
     """Probability that each vote pattern marks a private span, by expectation-maximisation.
 
     ``patterns`` has a row per distinct combination of votes (-1, 0, 1).  Labelers are taken
-    as independent given the truth; the first guess is the majority of the votes.
+    as independent given the truth; the first guess is the majority of the votes.  Without
+    more votes for than against it a span is harmless, so that the many plain words and
+    numbers never pass for the private class.
     """
-    belief = 1 / (1 + np.exp(-2.0 * patterns.sum(axis=1)))
+    disputed = patterns.sum(axis=1) > 0
+    belief = disputed / (1 + np.exp(-2.0 * patterns.sum(axis=1)))
     votes = np.stack([patterns == v for v in (-1, 0, 1)], axis=2)  # pattern, labeler, vote
     for _ in range(rounds):
         odds = np.zeros(len(patterns))
@@ -127,7 +140,7 @@ def labeler_reliability(patterns: np.ndarray, counts: np.ndarray, rounds: int =
             weight = truth * counts
             share = (np.einsum("p,plv->lv", weight, votes) + 1) / (weight.sum() + 3)
             odds += sign * (np.log(share)[None] * votes).sum(axis=(1, 2)) + sign * np.log(weight.sum() + 1)
-        belief = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
+        belief = disputed / (1 + np.exp(-np.clip(odds, -30, 30)))
     return belief
 
 
@@ -146,8 +159,7 @@ def fit_span_classifier(docs: DataFrame) -> np.ndarray:
         for batch in batches:
             for text in batch.column("text"):
                 text = text.as_py() or ""
-                if _DIGIT.search(text):
-                    seen.update(features for _, _, features in candidates(text, base_spans(text)))
+                seen.update(features for _, _, features in candidates(text, base_spans(text)))
         yield pa.RecordBatch.from_arrays(
             [pa.array(map(list, seen), type=pa.list_(pa.int32())), pa.array(seen.values(), type=pa.int64())], names=["features", "n"]
         )
@@ -159,19 +171,18 @@ def fit_span_classifier(docs: DataFrame) -> np.ndarray:
     counts = np.array([row[1] for row in sorted(rows)], dtype=float)
     truth = labeler_reliability(features[:, :N_LABELERS], counts)
     inputs, weights = one_hot(features), np.zeros(one_hot(features[:1]).shape[1])
-    share = counts / counts.sum()
+    truth = np.clip(truth, 0.01, 0.99)
+    # the penalty weighs as much as a tenth of one span, so a few secrets count among any number of plain words
     for _ in range(30):  # Newton steps of a ridge-penalised logistic regression
         p = 1 / (1 + np.exp(-inputs @ weights))
-        slope = inputs.T @ (share * (truth - p)) - 1e-3 * weights
-        bend = (inputs * (share * p * (1 - p))[:, None]).T @ inputs + 1e-3 * np.eye(len(weights))
+        slope = inputs.T @ (counts * (truth - p)) - 0.1 * weights
+        bend = (inputs * (counts * p * (1 - p))[:, None]).T @ inputs + 0.1 * np.eye(len(weights))
         weights = weights + np.linalg.solve(bend, slope)
     return weights
 
 
 def text_spans(text: str, weights: np.ndarray) -> list[Span]:
     """All private spans of a text, by kind and start; added ones never overlap the base kinds."""
-    if not _DIGIT.search(text):
-        return []
     found = base_spans(text)
     others = list(candidates(text, found))
     if others:

@@ -73,6 +73,19 @@ def test_secrets_are_found_without_labels_and_versions_are_not(spark):
     assert find_private_spans(docs.limit(0)).count() == 0
 
 
+def test_secrets_made_mostly_of_letters_are_found_and_prose_is_not(spark):
+    draw = random.Random(3)
+    # made up for the test: random access keys and tokens, most with fewer than four digits
+    keys = ["AKIA" + "".join(draw.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", k=16)) for _ in range(60)] + ["AKIA" + "QWERTYUIOPASDFGH"]
+    tokens = ["ghp_" + "".join(draw.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789", k=36)) for _ in range(60)]
+    secrets = [f"{before}{secret} there" for secret in keys + tokens for before in ("we left ", "access_key=", 'the token "')]
+    prose = ["the key government secret documentation and a phone conversation", "call representatives about Responsibilities/Telecommunications", "in 2016-2017 about 12345678 people"]
+    docs = spark.createDataFrame(list(enumerate(secrets + prose * 500)), "doc_id long, text string")
+    masked = {r.doc_id: r.text for r in mask_private_spans(docs).collect()}
+    assert all("<secret>" in masked[i] and len(masked[i]) < 40 for i in range(len(secrets)))
+    assert all(masked[i] == text for i, text in enumerate(prose * 500, len(secrets)))
+
+
 def test_blocks_of_tag_soup():
     def texts(html):
         return [b.text for b in page_blocks(html)]
