@@ -36,8 +36,9 @@ ENDS = {
     "th": ({"td", "th"}, {"tr", "table"}),
     "option": ({"option"}, {"select"}),
 }
-#: Elements, and words in class, id or role, that mark a branch as not being the page's main text.
-ASIDE = frozenset("head nav footer aside form button select dialog menu svg object canvas audio video map".split())
+#: Elements that are never the page's main text.
+ASIDE = frozenset("head nav footer aside button select dialog menu svg object canvas audio video map".split())
+#: Words in class, id or role that speak against a branch, as a form element does; the article may be in it all the same.
 ASIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner cookie cookies consent gdpr notice "
     "notices alert newsletter subscribe subscription comment comments disqus reply replies respond sidebar complementary menu nav "
@@ -51,31 +52,60 @@ class Block:
     text: str
     node: int  # number of the element's path in its site: tags and classes from the root down
     parent: int  # the same for the element around it
-    main: bool  # inside an article or main element
+    doubt: int = 0  # number of the innermost branch around it that a name speaks against, 0 for none
+    article: int | None = None  # the same for the outermost article element around it, if there is one
+    main: int | None = None  # the same for the outermost article or main element
 
 
-def _shown_names(attributes: str) -> tuple[str, bool]:
-    """The class, and whether class, id or role call the element something other than main text."""
-    style, aside = "", False
+def _shown_names(attributes: str) -> tuple[str, bool, bool]:
+    """The class, whether the element is hidden, and whether class, id or role call it something other than main text."""
+    style, hidden, aside = "", False, False
     for name, *values in ATTRIBUTE.findall(attributes):
         value = next(filter(None, values), "")
         if name.lower() == "hidden":
-            aside = True
+            hidden = True
         elif name.lower() == "class":
             style = " ".join(value.split())
         aside = aside or any(part.lower() in ASIDE_NAMES for part in NAME_PART.findall(value))
-    return style, aside
+    return style, hidden, aside
 
 
-def page_blocks(html: str) -> list[Block]:
-    """Text blocks of a page in order, without what its own markup sets aside.
+def main_blocks(blocks: list[Block], around: list[int]) -> list[Block]:
+    """The blocks of a page's main text.
+
+    ``around`` has, for each branch that a name speaks against, the next such branch around
+    it.  A name is believed unless its branch holds more text than is left without it: then
+    the article is in there.  Only text inside article elements, or else main elements, is
+    weighed where there are any.
+    """
+    trusted = {0}
+    while True:
+        outermost = [0] * len(around)  # of the doubted branches around each
+        for branch in range(1, len(around)):
+            outermost[branch] = outermost[around[branch]] or (0 if branch in trusted else branch)
+        inside = [b for b in blocks if b.main is not None and not outermost[b.main]] or blocks
+        weighed = [b for b in inside if b.article is not None and not outermost[b.article]] or inside
+        sizes = {0: 0}
+        for b in weighed:
+            sizes[outermost[b.doubt]] = sizes.get(outermost[b.doubt], 0) + len(b.text)
+        largest = max(sizes, key=lambda branch: (sizes[branch], -branch))
+        if not largest:
+            return [b for b in inside if not outermost[b.doubt]]
+        trusted.add(largest)
+
+
+def page_blocks(html: str) -> tuple[list[Block], list[int]]:
+    """Text blocks of a page in order, and the doubted branches as ``main_blocks`` takes them.
+
+    Only elements that are never main text, and hidden ones, are left out here.
 
     Character references are decoded, white space inside a block becomes one space, and
     blocks without text are left out.
     """
     blocks: list[Block] = []
-    # tag, path number, set aside, inside article or main
-    stack: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]
+    around = [0]
+    # tag, path number, set aside, then doubt, article and main of its blocks
+    stack: list[tuple[str, int, bool, int, int | None, int | None]] = [("", 0, False, 0, None, None)]
     open_tags: dict[str, int] = {}
     words: list[str] = []
 
@@ -85,7 +115,7 @@ def page_blocks(html: str) -> list[Block]:
             words.clear()
             if text:
                 at = max((i for i, e in enumerate(stack) if e[0] in BLOCK), default=0)
-                blocks.append(Block(text, stack[at][1], stack[max(at - 1, 0)][1], stack[at][3]))
+                blocks.append(Block(text, stack[at][1], stack[max(at - 1, 0)][1], *stack[at][3:]))
 
     def close(depth: int) -> None:
         for tag, *_ in stack[depth:]:
@@ -126,11 +156,18 @@ def page_blocks(html: str) -> list[Block]:
                 close(depth)
         if name == "body" and open_tags.get("head"):
             close(max(i for i, e in enumerate(stack) if e[0] == "head"))
-        _, path, aside, main = stack[-1]
-        style, named_aside = _shown_names(tag[3]) if tag[3].strip() else ("", False)
-        if name not in ("html", "body", *MAIN) or named_aside and name == "article" and "comment" in tag[3].lower():
-            aside = aside or named_aside or name in ASIDE or (name == "header" and not main)
-        stack.append((name, crc32(f"{path}>{name}.{style}".encode()), aside, main or name in MAIN))
+        _, path, aside, doubt, article, main = stack[-1]
+        style, hidden, named_aside = _shown_names(tag[3]) if tag[3].strip() else ("", False, False)
+        if name not in ("html", "body"):
+            aside = aside or hidden or name in ASIDE or (name == "header" and main is None)
+            if named_aside or name == "form":
+                around.append(doubt)
+                doubt = len(around) - 1
+        if name == "article" and article is None:
+            article = doubt
+        if name in MAIN and main is None:
+            main = doubt
+        stack.append((name, crc32(f"{path}>{name}.{style}".encode()), aside, doubt, article, main))
         open_tags[name] = open_tags.get(name, 0) + 1
     flush()
-    return [b for b in blocks if b.main] if any(b.main for b in blocks) else blocks
+    return blocks, around

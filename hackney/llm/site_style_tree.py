@@ -10,9 +10,10 @@ entropy tells what the node is for:
 * *presentation*: a node laid out differently from page to page holds written material;
   its importance is the normalised entropy of its layouts.
 
-Branches that are unimportant in both respects leave every page of the host.  What the
-markup itself declares as navigation, advert, form or comment goes in any case, so a host
-with a single page is cleaned too.  A page never loses all its text to the tree.
+Branches that are unimportant in both respects leave every page of the host.  From what is
+left go branches that their markup names an advert, a form or comments, unless the article
+is in them, so a host with a single page is cleaned too.  A page never loses all its text to
+the tree.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hackney.llm.page_blocks import Block, page_blocks
+from hackney.llm.page_blocks import Block, main_blocks, page_blocks
 from hackney.sources.tables import read_table
 from hackney.sources.workspace import run_folder
 
@@ -58,7 +59,7 @@ def unimportant_nodes(pages: DataFrame) -> DataFrame:
         for batch in batches:
             counts: dict[tuple[str, int, int, int], int] = {}
             for host, html in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
-                for feature in node_features(page_blocks(html or "")):
+                for feature in node_features(page_blocks(html or "")[0]):
                     counts[(host, *feature)] = counts.get((host, *feature), 0) + 1
             rows = list(zip(*counts)) or [()] * 4
             types = [pa.string(), pa.int64(), pa.int32(), pa.int64()]
@@ -96,10 +97,10 @@ def main_texts(pages: DataFrame, folder: str | None = None) -> DataFrame:
         for batch in batches:
             texts = []
             for html, nodes in zip(batch.column("html").to_pylist(), batch.column("nodes").to_pylist()):
-                blocks = page_blocks(html or "")
+                blocks, around = page_blocks(html or "")
                 template = set(nodes or ())
                 kept = [b for b in blocks if b.node not in template and b.parent not in template]
-                texts.append("\n".join(b.text for b in kept or blocks))
+                texts.append("\n".join(b.text for b in main_blocks(kept, around) or main_blocks(blocks, around)))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("page_id"), batch.column("url"), pa.array(texts, type=pa.string())], names=["page_id", "url", "text"]
             )

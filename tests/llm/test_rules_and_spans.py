@@ -6,7 +6,7 @@ import random
 import re
 from collections import Counter
 
-from hackney.llm.page_blocks import page_blocks
+from hackney.llm.page_blocks import main_blocks, page_blocks
 from hackney.llm.pii_spans import KINDS, base_spans, find_private_spans, mask_private_spans
 from hackney.llm.quality_rules import judge_quality
 from hackney.llm.site_style_tree import main_texts
@@ -88,7 +88,7 @@ def test_secrets_made_mostly_of_letters_are_found_and_prose_is_not(spark):
 
 def test_blocks_of_tag_soup():
     def texts(html):
-        return [b.text for b in page_blocks(html)]
+        return [b.text for b in main_blocks(*page_blocks(html))]
 
     assert texts('<p>a &amp; b<br>c<p>d<div class="comments"><p>x</div><b>e</b> f') == ["a & b c", "d", "e f"]
     assert texts('<script>"</p>"</script>x<!-- y') == ["x"]
@@ -97,6 +97,18 @@ def test_blocks_of_tag_soup():
     assert texts("") == []
 
 
+def test_a_name_never_removes_the_article():
+    def texts(html):
+        return [b.text for b in main_blocks(*page_blocks(html))]
+
+    story = "<p>A long story about the harbour.</p>"
+    told = ["A long story about the harbour."]
+    assert texts(f'<div class="content has-sidebar">{story}<div class=sidebar>Links</div></div><p>Imprint') == [*told, "Imprint"]
+    assert texts(f'<article class="post comments-open">{story}</article><p>Imprint') == told
+    assert texts(f"<form action=x><nav>Home</nav>{story}<div class=ad>Buy</div></form>") == told
+    assert texts(f'<main><article>{story}</article><div id=comments><article class=comment>{"<p>Well said." * 9}</article></div></main>') == told
+
+
 def test_a_sites_template_leaves_its_pages(spark):
     def page(i):
         return f"<body><div class=top><span>Daily News</span></div><div class=t{0}>Story {i} of the day</div><div class=end>All rights reserved</div>"
