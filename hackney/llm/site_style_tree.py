@@ -30,8 +30,8 @@ from hackney.sources.tables import read_table
 from hackney.sources.workspace import run_folder
 
 LEAST_IMPORTANCE = 0.2
-#: A node met on fewer pages of its host says nothing.
-LEAST_PAGES = 10
+#: Importance a node starts from, as if one more page had shown it: the fewer pages have the node, the clearer they must be.
+FIRST_IMPORTANCE = 0.5
 PAGE, TEXT, LAYOUT = range(3)
 
 
@@ -71,11 +71,13 @@ def unimportant_nodes(pages: DataFrame) -> DataFrame:
     seen = pages.select("host", "html").mapInArrow(features, "host string, node long, kind int, feature long, pages long")
     counted = seen.groupBy("host", "node", "kind", "feature").agg(F.sum("pages").alias("c"))
     m = F.max(F.when(F.col("kind") == PAGE, F.col("c")))
-    content = 1 - F.avg(F.when(F.col("kind") == TEXT, F.log("c"))) / F.log(m)
+    most = F.log(F.greatest(m, F.lit(2)))  # a node on one page is not judged
+    content = 1 - F.avg(F.when(F.col("kind") == TEXT, F.log("c"))) / most
     layouts = F.when(F.col("kind") == LAYOUT, F.col("c"))
-    layout = F.coalesce(F.log(m) - F.sum(layouts * F.log(layouts)) / m, F.lit(0.0)) / F.log(m)
+    layout = F.coalesce(F.log(m) - F.sum(layouts * F.log(layouts)) / m, F.lit(0.0)) / most
     nodes = counted.groupBy("host", "node").agg(m.alias("m"), content.alias("content"), layout.alias("layout"))
-    poor = nodes.where((F.col("m") >= LEAST_PAGES) & (F.greatest("content", "layout") < LEAST_IMPORTANCE))
+    importance = (F.col("m") * F.greatest("content", "layout") + FIRST_IMPORTANCE) / (F.col("m") + 1)
+    poor = nodes.where((F.col("m") > 1) & (importance < LEAST_IMPORTANCE))
     return poor.groupBy("host").agg(F.collect_list("node").alias("nodes"))
 
 

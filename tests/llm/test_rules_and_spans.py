@@ -117,3 +117,9 @@ def test_a_sites_template_leaves_its_pages(spark):
     rows += [(98, None, None, 1), (99, "http://b.example/", page(7), 1)]  # a page alone on its site shows no template
     got = {r.page_id: r.text for r in main_texts(spark.createDataFrame(rows, "page_id long, url string, html string, nodes int")).collect()}
     assert got == {i: f"Story {i} of the day" for i in range(30)} | {98: "", 99: "Daily News\nStory 7 of the day\nAll rights reserved"}
+
+
+def test_a_small_sites_template_leaves_its_pages(spark):
+    rows = [(i, f"http://{n}.example/{i}", f"<div class=top>Daily News</div><div class=t>Story {i} of the day</div>") for n in (2, 3, 9) for i in range(10 * n, 11 * n)]
+    got = {r.page_id: r.text for r in main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"Story {i} of the day" for i, _, _ in rows}
