@@ -21,12 +21,15 @@ from pyspark.sql import functions as F
 
 from hackney.llm.text_arrays import NOT_LETTERS, hashed_words
 from hackney.sources.tables import read_table
-from hackney.sources.workspace import checkpoint_root
+from hackney.sources.workspace import checkpoint_root, run_folder
 
 N_TOPICS = 8
 WORD_BUCKETS = 512
-#: Documents that topics are learned from, at most; they are chosen by a hash of the id.
-TOPIC_ROWS = 5_000
+#: Documents that give the topics their starting points, at most; they are chosen by a hash of the id.
+START_ROWS = 5_000
+TOPIC_ROUNDS = 20
+#: Profiles are added up in steps of one part in so many, so that sums are exact and do not depend on their order.
+PROFILE_STEPS = 1 << 20
 MARGINS = ("source", "lang", "topic")
 #: Target share of a value: its natural share to this power, rescaled.  Below 1, rare values gain.
 EVENNESS = 0.7
@@ -35,37 +38,99 @@ ROUNDS = 10
 ALL_KEPT_FROM = 0.98
 
 
-def word_profiles(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Unit vectors of damped word counts, one row per text, and the number of words of each."""
+def word_counts(texts: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
+    """Words in each bucket, one row per text, with the place of the first text."""
     for words in hashed_words(texts, separators=NOT_LETTERS):
         cells = words.doc * WORD_BUCKETS + (words.hashes % np.uint64(WORD_BUCKETS)).astype(np.int64)
-        counts = np.bincount(cells, minlength=words.n_docs * WORD_BUCKETS).reshape(words.n_docs, WORD_BUCKETS)
-        damped = np.sqrt(counts)
-        yield damped / np.maximum(np.linalg.norm(damped, axis=1, keepdims=True), 1e-12), counts.sum(axis=1)
+        yield words.first_row, np.bincount(cells, minlength=words.n_docs * WORD_BUCKETS).reshape(words.n_docs, WORD_BUCKETS)
 
 
-def learn_topics(docs: DataFrame, n_topics: int = N_TOPICS, rows: int = TOPIC_ROWS) -> np.ndarray:
-    """Centres of ``n_topics`` clusters of word profiles, from at most ``rows`` documents."""
-    chosen = docs.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
+def profiles_of(counts: np.ndarray) -> np.ndarray:
+    """Unit vectors of damped word counts."""
+    damped = np.sqrt(counts)
+    return damped / np.maximum(np.linalg.norm(damped, axis=1, keepdims=True), 1e-12)
 
-    def cluster(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def topic_sums(profiles: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Sum of the profiles nearest to each centre, in profile steps."""
+    nearest = np.argmax(profiles @ centres.T, axis=1)
+    return (nearest == np.arange(len(centres))[:, None]).astype(float) @ np.rint(profiles * PROFILE_STEPS)
+
+
+def moved(centres: np.ndarray, sums: np.ndarray) -> np.ndarray:
+    """Centres in the direction of their sums; one without any document stays."""
+    sizes = np.linalg.norm(sums, axis=1, keepdims=True)
+    return np.where(sizes > 0, sums / np.maximum(sizes, 1e-12), centres)
+
+
+def store_word_counts(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``counts`` (32-bit, per bucket) of every text with words, stored so that no round reads texts."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, counts in word_counts(batch.column("text")):
+                some = np.flatnonzero(counts.any(axis=1))
+                packed = pa.array([c.tobytes() for c in counts[some].astype(np.uint32)], type=pa.binary())
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(row + some)), packed], names=["doc_id", "counts"])
+
+    folder = run_folder(docs.sparkSession, "word-counts")
+    docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(count, "doc_id long, counts binary").write.parquet(folder)
+    return docs.sparkSession.read.schema("doc_id long, counts binary").parquet(folder)
+
+
+def stored_profiles(batch: pa.RecordBatch, rows: int = 2_000) -> Iterator[np.ndarray]:
+    for first in range(0, batch.num_rows, rows):
+        packed = b"".join(batch.column("counts").slice(first, rows).to_pylist())
+        yield profiles_of(np.frombuffer(packed, dtype=np.uint32).reshape(-1, WORD_BUCKETS))
+
+
+def learn_topics(docs: DataFrame, n_topics: int = N_TOPICS, start_rows: int = START_ROWS) -> np.ndarray:
+    """Centres of ``n_topics`` clusters of the word profiles of all documents.
+
+    Clusters of at most ``start_rows`` documents are the starting points.  In each round,
+    every task sums up the profiles nearest to each centre, and Spark adds up these sums.
+    """
+    stored = store_word_counts(docs)
+    chosen = stored.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(start_rows)
+
+    def start(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, ids = [np.zeros((0, WORD_BUCKETS))], []
         for batch in batches:
             ids += batch.column("doc_id").to_pylist()
-            parts += [profiles for profiles, _ in word_profiles(batch.column("text"))]
+            parts += stored_profiles(batch)
         profiles = np.concatenate(parts)[np.argsort(ids, kind="stable")]
-        profiles = profiles[profiles.any(axis=1)]
         if len(profiles):
             centres = profiles[np.linspace(0, len(profiles) - 1, n_topics).astype(int)]
-            for _ in range(20):
-                nearest = np.argmax(profiles @ centres.T, axis=1)
-                sums = np.stack([profiles[nearest == t].sum(axis=0) if (nearest == t).any() else centres[t] for t in range(n_topics)])
-                centres = sums / np.linalg.norm(sums, axis=1, keepdims=True)
+            for _ in range(TOPIC_ROUNDS):
+                centres = moved(centres, topic_sums(profiles, centres))
             yield pa.RecordBatch.from_arrays([pa.array(list(centres), type=pa.list_(pa.float64()))], names=["centre"])
 
-    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").repartition(1)
-    found = sample.mapInArrow(cluster, "centre array<double>").collect()
-    return np.array([row[0] for row in found]) if found else np.zeros((1, WORD_BUCKETS))
+    found = stored.join(F.broadcast(chosen), "doc_id").repartition(1).mapInArrow(start, "centre array<double>").collect()
+    if not found:
+        return np.zeros((1, WORD_BUCKETS))
+    centres = np.array([row[0] for row in found])
+    for _ in range(TOPIC_ROUNDS):
+        before, centres = centres, moved(centres, summed_profiles(stored, centres))
+        if np.array_equal(before, centres):
+            break
+    return centres
+
+
+def summed_profiles(stored: DataFrame, centres: np.ndarray) -> np.ndarray:
+    """``topic_sums`` over all stored documents."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(centres.size, dtype=np.int64)
+        for batch in batches:
+            for profiles in stored_profiles(batch):
+                total += topic_sums(profiles, centres).astype(np.int64).ravel()
+        cells = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(total[cells])], names=["cell", "total"])
+
+    rows = stored.select("counts").mapInArrow(add, "cell long, total long").groupBy("cell").agg(F.sum("total").alias("total")).toPandas()
+    sums = np.zeros(centres.size)
+    sums[rows["cell"].to_numpy(dtype=np.int64)] = rows["total"]
+    return sums.reshape(centres.shape)
 
 
 def with_topics(docs: DataFrame, centres: np.ndarray) -> DataFrame:
@@ -73,7 +138,7 @@ def with_topics(docs: DataFrame, centres: np.ndarray) -> DataFrame:
 
     def assign(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in texts:
-            found = [(np.argmax(profiles @ centres.T, axis=1), n) for profiles, n in word_profiles(column)]
+            found = [(np.argmax(profiles_of(counts) @ centres.T, axis=1), counts.sum(axis=1)) for _, counts in word_counts(column)]
             topics, sizes = (np.concatenate([np.zeros(0, dtype=np.int64), *side]) for side in (zip(*found) if found else ((), ())))
             yield pa.StructArray.from_arrays([pa.array(topics.astype(np.int32)), pa.array(sizes.astype(np.int64))], names=["topic", "n_tokens"])
 

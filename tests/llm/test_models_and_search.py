@@ -5,11 +5,13 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from hackney.llm.bit_sliced_search import top_k_products, whole_vectors
 from hackney.llm.importance_resampling import gumbel_top_k, resample
-from hackney.llm.source_mix import mix_sources, rake
+from hackney.llm.source_mix import learn_topics, mix_sources, rake
+from hackney.llm.text_arrays import NOT_LETTERS, hashed_words
 from hackney.llm.toxicity import fit_toxicity, score_toxicity
 
 WORDS = [f"w{i}" for i in range(300)]
@@ -59,6 +61,20 @@ def test_raking_meets_both_margins(spark):
             assert abs(r.w - r.t) < 1e-6
 
 
+def test_topics_are_the_centres_of_all_documents(spark):
+    draw = random.Random(8)
+    texts = [" ".join(draw.choices(WORDS[100 * (i % 3) :][:120], k=30)) for i in range(400)]
+    centres = learn_topics(spark.createDataFrame([*enumerate(texts), (400, None), (401, "")], "doc_id long, text string"), 3, 12)
+    profiles = np.zeros((len(texts), centres.shape[1]))
+    for words in hashed_words(pa.array(texts), separators=NOT_LETTERS):
+        np.add.at(profiles, (words.first_row + words.doc, (words.hashes % np.uint64(centres.shape[1])).astype(int)), 1)
+    profiles = np.sqrt(profiles) / np.linalg.norm(np.sqrt(profiles), axis=1, keepdims=True)
+    nearest = np.argmax(profiles @ centres.T, axis=1)
+    for topic, centre in enumerate(centres):
+        mean = profiles[nearest == topic].sum(axis=0)
+        assert np.allclose(centre, mean / np.linalg.norm(mean), atol=1e-4)
+
+
 def test_mixing_holds_back_the_common_source(spark):
     rows = [(i, t, "big" if i % 10 else None, "en", "x") for i, t in enumerate(_texts(600, 6))] + [(600, None, "big", "en", "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, topic string")
