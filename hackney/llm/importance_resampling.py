@@ -6,8 +6,9 @@ is to produce it.  Adding Gumbel noise to the log weights and keeping the ``k``
 sums draws ``k`` documents without replacement in proportion to their weights.
 
 N-grams are words, word pairs, runs of punctuation and immediate repeats of any word, so
-both vocabulary and layout junk count.  ``k`` is not fixed: it is the number of documents that score at least as
-high as nearly all target text does.
+both vocabulary and layout junk count.  Log weights are sums, so they are compared with what
+a text of the same length needs.  ``k`` is not fixed: it is the number of documents that score
+at least as high per n-gram as nearly all target text does.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ TARGET_ROWS = 20_000
 #: What scores lower than all but this share of the target text, less some room for the noise, is not counted as like it.
 MISSED_TARGET = 0.0005
 NOISE_ROOM = 5.0
+#: N-grams without any weight that each text counts as having besides its own, as a few say little about the rest.
+NEUTRAL_GRAMS = 32
 #: Rows per unit of log weight are counted in this many steps to find the k-th largest key.
 KEY_STEPS = 64
 
@@ -75,27 +78,27 @@ def log_ratios(target: np.ndarray, raw: np.ndarray) -> np.ndarray:
 
 
 def log_weights(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
-    """``doc_id`` and ``log_weight`` of every row; NULL for a text without any n-gram."""
+    """``doc_id``, ``log_weight`` and ``n_grams`` of every row; a text without any n-gram has a NULL weight."""
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, n_texts, buckets, text in text_buckets(batch.column("text")):
                 total = np.bincount(text, weights=ratios[buckets], minlength=n_texts)
-                empty = np.bincount(text, minlength=n_texts) == 0
+                n_grams = np.bincount(text, minlength=n_texts)
                 ids = batch.column("doc_id").slice(row, n_texts)
-                yield pa.RecordBatch.from_arrays([ids, pa.array(total, mask=empty)], names=["doc_id", "log_weight"])
+                yield pa.RecordBatch.from_arrays([ids, pa.array(total, mask=n_grams == 0), pa.array(n_grams)], names=["doc_id", "log_weight", "n_grams"])
 
-    return docs.select("doc_id", "text").mapInArrow(weigh, "doc_id long, log_weight double")
+    return docs.select("doc_id", "text").mapInArrow(weigh, "doc_id long, log_weight double, n_grams long")
 
 
-def gumbel_top_k(weighted: DataFrame, k: int, seed: int = 0) -> DataFrame:
-    """Add ``kept``: true for the ``k`` rows with the largest log weight plus Gumbel noise.
+def gumbel_top_k(weighted: DataFrame, k: int, seed: int = 0, weight: str = "log_weight") -> DataFrame:
+    """Add ``kept``: true for the ``k`` rows with the largest log weight (column ``weight``) plus Gumbel noise.
 
     The noise is a function of ``doc_id``, so a recomputed task draws the same.  Counts of
     coarse key steps locate the k-th largest key; only the rows of that step are ranked.
     """
     uniform = (F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
-    keyed = weighted.withColumn("key", F.col("log_weight") - F.log(-F.log(uniform)))
+    keyed = weighted.withColumn("key", F.col(weight) - F.log(-F.log(uniform)))
     bounded = F.greatest(F.least("key", F.lit(1e6)), F.lit(-1e6))  # these two skip NULL
     keyed = keyed.withColumn("step", F.when(F.col("key").isNotNull(), F.floor(bounded * KEY_STEPS)))
     above = Window.orderBy(F.desc("step")).rowsBetween(Window.unboundedPreceding, -1)
@@ -114,7 +117,7 @@ def resample(docs: DataFrame, target_ids: DataFrame, target_rows: int = TARGET_R
     """Decide which documents of ``docs`` (``doc_id``, ``text``) to keep.
 
     ``target_ids`` names trusted documents.  Returns ``doc_id``, ``log_weight``, ``key`` (with
-    noise) and ``kept``, one row per row of ``docs``.  Texts without words or signs, and NULL
+    noise, above what nearly all trusted text of that length has) and ``kept``, one row per row of ``docs``.  Texts without words or signs, and NULL
     ones, are never kept.  Without any target document there is nothing to compare with, and
     every other text is kept.
     """
@@ -125,9 +128,11 @@ def resample(docs: DataFrame, target_ids: DataFrame, target_rows: int = TARGET_R
     ratios = log_ratios(bucket_counts(trusted), bucket_counts(docs))
     weighted = log_weights(docs, ratios).checkpoint()
     known = weighted.join(F.broadcast(target.where(judges)), "doc_id")
-    least = known.agg(F.percentile_approx("log_weight", missed_target, 10_000)).first()[0]
-    k = weighted.where(F.col("log_weight") >= (least - NOISE_ROOM if least is not None else float("-inf"))).count()
-    return gumbel_top_k(weighted, k)
+    length = F.col("n_grams") + NEUTRAL_GRAMS
+    least = known.agg(F.percentile_approx(F.col("log_weight") / length, missed_target, 10_000)).first()[0]
+    excess = weighted.withColumn("excess", F.col("log_weight") - (least or 0.0) * length)
+    k = excess.where(F.col("excess") >= (-NOISE_ROOM if least is not None else float("-inf"))).count()
+    return gumbel_top_k(excess, k, weight="excess").drop("n_grams", "excess")
 
 
 def quality_sample(spark: SparkSession, tables_dir: str) -> DataFrame:

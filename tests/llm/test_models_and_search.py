@@ -43,6 +43,15 @@ def test_resampling_keeps_text_like_the_target(spark):
     assert resample(docs, target.limit(0)).where("kept").count() == 460
 
 
+def test_long_target_text_does_not_let_short_junk_pass(spark):
+    draw = random.Random(9)
+    long = [" ".join(f"odd{i}" if n % 10 == 0 else draw.choice(WORDS) for n in range(2000)) for i in range(12)]
+    texts = _texts(400, 3) + long + [t.replace(" ", " &&& ") for t in _texts(60, 4)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    kept = {r.doc_id for r in resample(docs, spark.range(0, 412).withColumnRenamed("id", "doc_id")).where("kept").collect()}
+    assert len(kept & set(range(412))) >= 410 and not kept & set(range(412, 472))
+
+
 def test_top_k_takes_exactly_k(spark):
     weighted = spark.range(1000).select(F.col("id").alias("doc_id"), F.when(F.col("id") > 9, F.col("id") % 3 + 0.0).alias("log_weight"))
     for k in (0, 1, 500, 990, 2000):
