@@ -91,6 +91,17 @@ def epoch_seconds(ts: str | Column) -> Column:
     return F.floor(since_epoch.cast("interval second").cast("decimal(24,6)")).cast("bigint")
 
 
+def clock_hour_number(ts: str | Column) -> Column:
+    """Whole clock hours from 1970-01-01 00:00 to a time: one number per date and hour."""
+    return F.floor(epoch_seconds(ts) / F.lit(3600)).cast("bigint")
+
+
+def clock_hour_start(number: str | Column) -> Column:
+    """Inverse of ``clock_hour_number``: the ``timestamp_ntz`` at which the hour starts."""
+    days = F.floor(col(number) / F.lit(24)).cast("int")
+    return _epoch() + F.make_dt_interval(days, F.pmod(col(number), F.lit(24)).cast("int"))
+
+
 def whole_seconds_between(start: str | Column, end: str | Column) -> Column:
     """Seconds from ``start`` to ``end``, each end first cut down to the whole second."""
     return epoch_seconds(end) - epoch_seconds(start)

@@ -1,7 +1,8 @@
 """Loaders for the input tables of a table folder.
 
 A table folder holds one Parquet dataset per table, named ``<table>.parquet``
-(``trip_records``, ``trip_text``, ``taxi_zones``).  Reads are lazy: Catalyst
+(``trip_records``, ``trip_text``, ``taxi_zones``, ``zone_points``,
+``record_arrivals``).  Reads are lazy: Catalyst
 prunes columns and pushes filters into the scan of whatever query follows.
 """
 
@@ -33,3 +34,13 @@ def trip_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 def taxi_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The zone lookup: ``zone_id``, ``borough``, ``zone_name``, ``service_zone``, with declared types."""
     return spark.read.schema(ZONE_SCHEMA).parquet(table_path(tables_dir, "taxi_zones"))
+
+
+def zone_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Zone positions: ``zone_id``, ``latitude``, ``longitude``, ``area_sq_miles``."""
+    return read_table(spark, tables_dir, "zone_points")
+
+
+def record_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per received copy of a trip record: ``trip_id``, ``vendor_id``, ``source_file``, ``received_at``."""
+    return read_table(spark, tables_dir, "record_arrivals")

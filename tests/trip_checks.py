@@ -6,7 +6,7 @@ import math
 
 import duckdb
 
-TABLES = ["trip_records", "trip_text", "taxi_zones"]
+TABLES = ["trip_records", "trip_text", "taxi_zones", "record_arrivals", "zone_points"]
 
 
 def sql_engine(tables_dir: str) -> duckdb.DuckDBPyConnection:
