@@ -4,11 +4,12 @@ Two documents link when the Jaccard similarity of their distinct n-word shingles
 at least ``percent`` percent.  The work goes in four steps:
 
 1. Documents with equal shingle sets collapse into one, by a 128-bit set hash.
-2. *Routing.*  A linked pair of sets differs in few shingles: at most ``k``, which
-   follows from the sizes.  Cut the hash space into more than ``k`` pieces and the two
-   sets agree on a whole piece.  Sets that agree on a piece, directly or through others,
-   form a search group; no link crosses groups.  Unlike single shared shingles, whole
-   pieces hardly ever agree by chance or through a passage that many documents quote.
+2. *Routing.*  A linked pair of sets differs in few shingles.  Cut the hash space into
+   pieces, and the two sets agree on some whole piece.  Sets that agree on a piece, directly
+   or through others, form a search group; no link crosses groups.  Short sets get so many
+   pieces that one must agree.  Longer sets get fewer, larger ones, so that texts which only
+   quote the same passage hardly ever agree on a piece; the chance that a linked pair
+   agrees on none is below ``MISS_CHANCE``.
 3. *T-occurrence search* inside each group, over an inverted index from shingle to
    documents.  A partner of a document with ``n`` shingles must occur on at least
    ``T = percent * n / 100`` of its lists.  As in DivideSkip, the longest lists are set
@@ -23,6 +24,9 @@ Groups too large for one task are cut into blocks; see ``search_links``.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import lru_cache
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +42,13 @@ SHINGLE_WORDS = 4
 PERCENT = 85
 #: Shingles that one search task holds in its index, at some 60 bytes each.
 BLOCK_SHINGLES = 750_000
+#: Accepted chance that the search overlooks a pair that only just links; far pairs are safer still.
+MISS_CHANCE = 1e-12
+#: Routing tells sets apart that have this share of their text in common, such as a quoted passage.
+PASSAGE = 1 / 3
+#: Routing keys of a set, or a quarter of its shingles if that is more.
+MOST_KEYS = 150
+MOST_IN_PIECE, NO_LIMIT = 15, 1 << 40
 
 
 def shingle_sets(words: Words, n_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -72,57 +83,111 @@ def set_hashes(shingles: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np
     )
 
 
-def size_classes(largest: int, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Size classes such that linked sets lie in one class or two neighbouring ones.
+@dataclass(frozen=True)
+class Routing:
+    """How sets of each size class, and of the next one, are cut into pieces to find each other."""
 
-    Returns each class's smallest size, the number of pieces that sets of this class and
-    the next are cut into, and how many of those may be empty.
+    low: np.ndarray  # smallest size of each class
+    pieces: np.ndarray  # pieces of one cut; 0 where linked sets are equal
+    cuts: np.ndarray  # cuts by independent hashes
+    least: np.ndarray  # shingles that a piece needs to give a key
+    spare: np.ndarray  # pieces that may be empty; sets with more give keys for those too
+
+
+def chance_at_least(mean: np.ndarray, most: int) -> np.ndarray:
+    """Chance that a Poisson count of each ``mean`` reaches 0, 1, ... ``most``; one row per mean."""
+    counts = np.arange(most + 60)
+    logs = np.concatenate([[0.0], np.cumsum(np.log(counts[1:]))])
+    chance = np.exp(np.log(mean)[:, None] * counts - mean[:, None] - logs)
+    return np.cumsum(chance[:, ::-1], axis=1)[:, ::-1][:, : most + 1]
+
+
+@lru_cache(maxsize=None)
+def routing_of_class(low: int, high: int, percent: int) -> tuple[int, int, int, int]:
+    """``pieces``, ``cuts``, ``least`` and ``spare`` for pairs whose smaller set has ``low`` to ``high`` shingles.
+
+    *Exact*: if ``k`` shingles can differ, more than ``k`` pieces always leave one that agrees.
+    *By chance*: fewer and larger pieces, cut anew by several hashes until the chance that two
+    linked sets agree on none of them falls below ``MISS_CHANCE``.  The way and the sizes are
+    those with which the fewest sets agree that only have ``PASSAGE`` of their text in common.
     """
-    low, pieces, spare = [1], [], []
+    differ = (high + high * 100 // percent) * (100 - percent) // (100 + percent)
+    if not differ:
+        return 0, 1, 1, 0
+    # pieces that chance leaves empty in the smallest set of the class, with room for bad luck
+    empty = (differ + 1) * np.exp(-low / (differ + 1))
+    spare = int(np.ceil(1 + 1.3 * empty + 4 * np.sqrt(empty)))
+    pieces = differ + 1 + spare
+
+    def strangers(pieces: np.ndarray) -> np.ndarray:
+        """Chance, by least shingles, that the part in common fills a piece of both sets alone."""
+        alone = np.exp(-2 * (1 - PASSAGE) * low / pieces)
+        return alone[:, None] * chance_at_least(PASSAGE * low / pieces, MOST_IN_PIECE)
+
+    exact = pieces * strangers(np.array([float(pieces)]))[0, 1]
+    sizes = low / np.arange(1.5, 16, 0.5)
+    sizes = np.unique(np.round(sizes[sizes >= 2]))
+    if not len(sizes):
+        return pieces, 1, 1, spare
+    share, both = percent / (100 + percent), np.array([2 * low, high + high * 100 // percent])
+    agree = np.min(
+        [np.exp(-total * (1 - 2 * share) / sizes)[:, None] * chance_at_least(total * share / sizes, MOST_IN_PIECE) for total in both], axis=0
+    )
+    cuts = np.ceil(np.log(MISS_CHANCE) / (sizes[:, None] * np.log1p(-np.clip(agree, 1e-12, 1 - 1e-12))))
+    keys = cuts * sizes[:, None] * chance_at_least(high / sizes, MOST_IN_PIECE)
+    found = np.where((keys <= max(MOST_KEYS, low / 4)) & (cuts <= 12), cuts * sizes[:, None] * strangers(sizes), np.inf)
+    found[:, 0] = np.inf
+    size, least = np.unravel_index(np.argmin(found), found.shape)
+    if found[size, least] > exact / 2:
+        return pieces, 1, 1, spare
+    return int(sizes[size]), int(cuts[size, least]), int(least), NO_LIMIT
+
+
+@lru_cache(maxsize=None)
+def routing(largest: int, percent: int) -> Routing:
+    """Size classes up to ``largest``, such that linked sets lie in one class or two neighbouring ones."""
+    low, rest = [1], []
     while low[-1] <= largest:
         low.append(low[-1] * 100 // percent + 1)
-        small = low[-1] - 1
-        differ = (small + small * 100 // percent) * (100 - percent) // (100 + percent)
-        # pieces that chance leaves empty in the smallest set of the class, with room for bad luck
-        empty = (differ + 1) * np.exp(-low[-2] / (differ + 1))
-        spare.append(int(np.ceil(1 + 1.3 * empty + 4 * np.sqrt(empty))))
-        pieces.append(differ + 1 + spare[-1] if differ else 0)  # without a difference, the sets are equal
-    return np.array(low[:-1]), np.array(pieces), np.array(spare)
+        rest.append(routing_of_class(low[-2], low[-1] - 1, percent))
+    return Routing(np.array(low[:-1]), *np.array(rest).T)
 
 
-def piece_hashes(shingles: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Routing keys: a hash of each piece of each set, the set's index, and the size class of the pairs it can find.
+def classes_of(sizes: np.ndarray, percent: int) -> tuple[Routing, np.ndarray]:
+    """The routing for sets of these sizes, and the size class of each."""
+    plan = routing(1 << int(sizes.max(initial=1)).bit_length(), percent)
+    return plan, np.searchsorted(plan.low, sizes, side="right") - 1
 
-    If ``k`` differences are possible, a set has ``k + 1 + spare`` pieces, so that two linked
-    sets agree on more than ``spare`` of them.  Pieces without shingles give no key, unless
-    the set has more than ``spare`` such pieces.
-    """
+
+def piece_hashes(shingles: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Routing keys: a hash of each piece of each set, the set's index, and the size class of the pairs it can find."""
     sizes = np.diff(bounds)
-    low, n_pieces, n_spare = size_classes(int(sizes.max(initial=1)), percent)
-    own_class = np.searchsorted(low, sizes, side="right") - 1
+    plan, own_class = classes_of(sizes, percent)
     owner = np.repeat(np.arange(len(sizes)), sizes)
     content = mixed(shingles ^ np.uint64(0x5BF03635D3A52C11))
+    low, high = (content & np.uint64(0xFFFFFFFF)).astype(float), (content >> np.uint64(32)).astype(float)
     keys, sets, groups = [], [], []
-    for step in (0, 1):  # as the smaller and as the larger set of a pair
-        group = own_class - step
-        m = np.where((group >= 0) & (sizes > 0), n_pieces[np.maximum(group, 0)], 0)
-        used = m[owner] > 0
-        if not used.any():
+    for step, cut in product((0, 1), range(int(plan.cuts.max(initial=1)))):  # as the smaller and as the larger set of a pair
+        group = np.maximum(own_class - step, 0)
+        taking = (own_class >= step) & (sizes > 0) & (plan.pieces[group] > 0) & (plan.cuts[group] > cut)
+        if not taking.any():
             continue
-        doc = owner[used]
-        piece = ((shingles[used] >> np.uint64(32)) * m[doc].astype(np.uint64) >> np.uint64(32)).astype(np.int64)
-        starts = np.flatnonzero(np.append(True, (piece[1:] != piece[:-1]) | (doc[1:] != doc[:-1])))
-        sums = segment_sums(content[used], np.append(starts, len(doc)))
-        place = (group[doc[starts]] * (1 << 32) + piece[starts]).astype(np.uint64)
-        keys.append(mixed(sums + mixed(place)))
-        sets.append(doc[starts])
-        groups.append(group[doc[starts]])
-        filled = np.bincount(doc[starts], minlength=len(sizes))
-        for d in np.flatnonzero((m > 0) & (m - filled > n_spare[np.maximum(group, 0)])).tolist():
-            empty = np.setdiff1d(np.arange(m[d]), piece[starts][doc[starts] == d])
-            keys.append(mixed((group[d] * (1 << 32) + empty).astype(np.uint64) ^ np.uint64(0x3C3C3C3C3C3C3C3C)))
-            sets.append(np.full(len(empty), d))
-            groups.append(np.full(len(empty), group[d]))
+        pieces = np.where(taking, plan.pieces[group], 0)
+        first = np.cumsum(pieces) - pieces
+        used = taking[owner]
+        spread = shingles[used] if not cut else mixed(shingles[used] + np.uint64(cut))
+        cell = first[owner[used]] + ((spread >> np.uint64(32)) * pieces[owner[used]].astype(np.uint64) >> np.uint64(32)).astype(np.int64)
+        n = int(pieces.sum())
+        filled = np.bincount(cell, minlength=n)
+        doc = np.repeat(np.arange(len(sizes)), pieces)
+        place = group[doc] * (1 << 36) + cut * (1 << 32) + np.arange(n) - first[doc]
+        # sums of 32-bit halves are exact in doubles for pieces of up to two million shingles
+        halves = [np.bincount(cell, weights=half[used], minlength=n).astype(np.uint64) for half in (low, high)]
+        n_empty = np.bincount(doc[filled == 0], minlength=len(sizes))
+        give = (filled >= plan.least[group][doc]) | ((filled == 0) & (n_empty > plan.spare[group])[doc])
+        keys.append(mixed(mixed(halves[0][give] + mixed(halves[1][give])) + mixed(place[give].astype(np.uint64))))
+        sets.append(doc[give])
+        groups.append(group[doc[give]])
     if not keys:
         return (np.zeros(0, dtype=np.int64),) * 3
     return np.concatenate(keys).view(np.int64), np.concatenate(sets), np.concatenate(groups)
@@ -215,7 +280,7 @@ def distinct_sets(docs: DataFrame, n_words: int, percent: int) -> DataFrame:
                 shingles, bounds = shingle_sets(words, n_words)
                 one, two = set_hashes(shingles, bounds)
                 sizes = np.diff(bounds)
-                classes = np.searchsorted(size_classes(int(sizes.max(initial=1)), percent)[0], sizes, side="right") - 1
+                _, classes = classes_of(sizes, percent)
                 ids = batch.column("doc_id").slice(words.first_row, words.n_docs)
                 yield pa.RecordBatch.from_arrays(
                     [ids, pa.array(sizes), pa.array(classes), pa.array(one), pa.array(two)],
