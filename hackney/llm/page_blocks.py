@@ -8,14 +8,15 @@ tag is text.  It runs once over the page, whatever the page holds.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 from dataclasses import dataclass
 from html import unescape
 from zlib import crc32
 
-TAG = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^<>"']|"[^"<]*"|'[^'<]*')*+|[^<>]*)>""", re.DOTALL
-)
-ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden)\b(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.IGNORECASE)
+TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?]|<(/?)([a-zA-Z][^\s/<>]*)", re.DOTALL)
+#: What matters on the way to a tag's end: its end, another tag, or a quoted value.
+STOP = re.compile(r"""[<>]|=\s*(["'])""")
+ATTRIBUTE = re.compile(r"""([^\s"'<>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -26,6 +27,8 @@ BLOCK = frozenset(
     "h1 h2 h3 h4 h5 h6 head header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 MAIN = frozenset("article main".split())
+#: Elements whose id only says what their text is about.
+WRITTEN = frozenset("h1 h2 h3 h4 h5 h6 p pre blockquote caption figcaption".split())
 #: What each of these elements ends when it starts inside it, and the elements that shield it.
 ENDS = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -57,19 +60,48 @@ class Block:
     main: int | None = None  # the same for the outermost article or main element
 
 
-def _shown_names(attributes: str) -> tuple[str, bool, bool]:
+def _shown_names(tag: str, attributes: str) -> tuple[str, bool, bool]:
     """The class, whether the element is hidden, and whether class, id or role call it something other than main text."""
     style, hidden, aside = "", False, False
     for name, *values in ATTRIBUTE.findall(attributes):
-        value = next(filter(None, values), "")
-        if name.lower() == "hidden":
+        name, value = name.lower(), next(filter(None, values), "")
+        if name == "hidden":
             hidden = True
-        elif name.lower() == "class":
+        elif name == "class":
             style = " ".join(value.split())
-        aside = aside or any(part.lower() in ASIDE_NAMES for part in NAME_PART.findall(value))
+        if name in ("class", "role") or (name == "id" and tag not in WRITTEN):
+            aside = aside or any(part.lower() in ASIDE_NAMES for part in NAME_PART.findall(value))
     return style, hidden, aside
 
 
+class TagEnds:
+    """Finds where tags end.  A closed quoted value may hold anything, also ``<`` and ``>``.
+
+    A ``<`` outside of quotes means that the tag never ended and is text.  Places that led
+    there are remembered, so no part of a page is read again and again.
+    """
+
+    def __init__(self, html: str):
+        self.html = html
+        self.dead: set[int] = set()
+        self.last = {mark: html.rfind(mark) for mark in "\"'>"}
+
+    def find(self, at: int) -> int:
+        """Place of the ``>`` that ends the tag whose name ends at ``at``, or -1."""
+        seen = []
+        while at not in self.dead:
+            seen.append(at)
+            stop = STOP.search(self.html, at) if at <= self.last[">"] else None
+            if stop is None or stop[0] == "<":
+                break
+            if stop[0] == ">":
+                return stop.start()
+            closed = self.last[stop[1]] >= stop.end()
+            at = self.html.index(stop[1], stop.end()) + 1 if closed else stop.end()
+        self.dead.update(seen)
+        return -1
+
+
 def main_blocks(blocks: list[Block], around: list[int]) -> list[Block]:
     """The blocks of a page's main text.
 
@@ -106,21 +138,29 @@ def page_blocks(html: str) -> tuple[list[Block], list[int]]:
     around = [0]
     # tag, path number, set aside, then doubt, article and main of its blocks
     stack: list[tuple[str, int, bool, int, int | None, int | None]] = [("", 0, False, 0, None, None)]
-    open_tags: dict[str, int] = {}
+    places: dict[str, list[int]] = {}  # of each open tag on the stack
+    block_places = [0]
     words: list[str] = []
+    ends = TagEnds(html)
 
     def flush() -> None:
         if words:
             text = " ".join(unescape("".join(words)).split())
             words.clear()
             if text:
-                at = max((i for i, e in enumerate(stack) if e[0] in BLOCK), default=0)
+                at = block_places[-1]
                 blocks.append(Block(text, stack[at][1], stack[max(at - 1, 0)][1], *stack[at][3:]))
 
+    def innermost(tags: Iterable[str]) -> int:
+        """Place of the innermost open element with one of these tags, 0 for none."""
+        return max((places[tag][-1] for tag in tags if places.get(tag)), default=0)
+
     def close(depth: int) -> None:
         for tag, *_ in stack[depth:]:
-            open_tags[tag] -= 1
+            places[tag].pop()
         del stack[depth:]
+        while block_places[-1] >= depth:
+            block_places.pop()
 
     at, end = 0, len(html)
     while at < end:
@@ -130,6 +170,17 @@ def page_blocks(html: str) -> tuple[list[Block], list[int]]:
         if not tag:
             break
         at = tag.end()
+        if tag[0].startswith("<!--"):
+            continue
+        if tag[2]:
+            closing = ends.find(at)
+        else:
+            closing = html.find(">", at) if at <= ends.last[">"] else -1
+        if closing < 0:  # never ends: text after all
+            if not stack[-1][2]:
+                words.append(tag[0])
+            continue
+        attributes, at = html[at:closing], closing + 1
         if not tag[2]:
             continue
         name = tag[2].lower()
@@ -138,26 +189,26 @@ def page_blocks(html: str) -> tuple[list[Block], list[int]]:
         if name in BLOCK:
             flush()
         if tag[1]:
-            if open_tags.get(name):
-                close(max(i for i, e in enumerate(stack) if e[0] == name))
+            if places.get(name):
+                close(places[name][-1])
             continue
         if name in RAW:
-            closing = re.compile(f"</{re.escape(name)}", re.IGNORECASE).search(html, at)
-            at = closing.start() if closing else end
+            closed = re.compile(f"</{re.escape(name)}", re.IGNORECASE).search(html, at)
+            at = closed.start() if closed else end
             continue
         if name in VOID:
             continue
-        if name in BLOCK and open_tags.get("p"):
-            close(max(i for i, e in enumerate(stack) if e[0] == "p"))
-        if name in ENDS and any(open_tags.get(t) for t in ENDS[name][0]):
+        if name in BLOCK and places.get("p"):
+            close(places["p"][-1])
+        if name in ENDS:
             ended, shields = ENDS[name]
-            depth = next(i for i in reversed(range(len(stack))) if stack[i][0] in ended or stack[i][0] in shields or i == 0)
-            if stack[depth][0] in ended:
+            depth = innermost(ended)
+            if depth > innermost(shields):
                 close(depth)
-        if name == "body" and open_tags.get("head"):
-            close(max(i for i, e in enumerate(stack) if e[0] == "head"))
+        if name == "body" and places.get("head"):
+            close(places["head"][-1])
         _, path, aside, doubt, article, main = stack[-1]
-        style, hidden, named_aside = _shown_names(tag[3]) if tag[3].strip() else ("", False, False)
+        style, hidden, named_aside = _shown_names(name, attributes) if attributes.strip() else ("", False, False)
         if name not in ("html", "body"):
             aside = aside or hidden or name in ASIDE or (name == "header" and main is None)
             if named_aside or name == "form":
@@ -167,7 +218,9 @@ def page_blocks(html: str) -> tuple[list[Block], list[int]]:
             article = doubt
         if name in MAIN and main is None:
             main = doubt
+        places.setdefault(name, []).append(len(stack))
+        if name in BLOCK:
+            block_places.append(len(stack))
         stack.append((name, crc32(f"{path}>{name}.{style}".encode()), aside, doubt, article, main))
-        open_tags[name] = open_tags.get(name, 0) + 1
     flush()
     return blocks, around

@@ -33,6 +33,9 @@ LEAST_IMPORTANCE = 0.2
 #: Importance a node starts from, as if one more page had shown it: the fewer pages have the node, the clearer they must be.
 FIRST_IMPORTANCE = 0.5
 PAGE, TEXT, LAYOUT = range(3)
+FEATURES = pa.list_(pa.struct([("node", pa.int64()), ("kind", pa.int32()), ("feature", pa.int64())]))
+#: Pages of a host whose longest blocks, this many, are equal show the same article and count as one.
+ARTICLE_BLOCKS = 3
 
 
 def node_features(blocks: list[Block]) -> set[tuple[int, int, int]]:
@@ -47,6 +50,11 @@ def node_features(blocks: list[Block]) -> set[tuple[int, int, int]]:
     return found | {(node, LAYOUT, crc32(repr(nodes).encode())) for node, nodes in layouts.items()}
 
 
+def article_hash(blocks: list[Block]) -> int:
+    """Tells pages with different articles apart, whatever surrounds the articles."""
+    return hash_text("\n".join(sorted({b.text for b in blocks}, key=lambda text: (-len(text), text))[:ARTICLE_BLOCKS]))
+
+
 def hash_text(text: str) -> int:
     data = text.encode("utf-8", "replace")
     return crc32(data) << 31 | crc32(data[::-1]) >> 1
@@ -57,19 +65,19 @@ def unimportant_nodes(pages: DataFrame) -> DataFrame:
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts: dict[tuple[str, int, int, int], int] = {}
+            found: dict[tuple[str, int], list[tuple[int, int, int]]] = {}
             for host, html in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
-                for feature in node_features(page_blocks(html or "")[0]):
-                    counts[(host, *feature)] = counts.get((host, *feature), 0) + 1
-            rows = list(zip(*counts)) or [()] * 4
-            types = [pa.string(), pa.int64(), pa.int32(), pa.int64()]
-            columns = [pa.array(values, type=kind) for values, kind in zip(rows, types)]
-            yield pa.RecordBatch.from_arrays(
-                [*columns, pa.array(counts.values(), type=pa.int64())], names=["host", "node", "kind", "feature", "pages"]
-            )
-
-    seen = pages.select("host", "html").mapInArrow(features, "host string, node long, kind int, feature long, pages long")
-    counted = seen.groupBy("host", "node", "kind", "feature").agg(F.sum("pages").alias("c"))
+                blocks = page_blocks(html or "")[0]
+                page, key = sorted(node_features(blocks)), (host, article_hash(blocks))
+                found[key] = min(found.get(key, page), page)
+            hosts, articles = zip(*found) if found else ((), ())
+            features = [[dict(zip(("node", "kind", "feature"), f)) for f in page] for page in found.values()]
+            columns = [pa.array(hosts, pa.string()), pa.array(articles, pa.int64()), pa.array(features, FEATURES)]
+            yield pa.RecordBatch.from_arrays(columns, names=["host", "article", "features"])
+
+    schema = "host string, article long, features array<struct<node: long, kind: int, feature: long>>"
+    seen = pages.select("host", "html").mapInArrow(features, schema).groupBy("host", "article").agg(F.min("features").alias("features"))
+    counted = seen.select("host", F.explode("features").alias("f")).groupBy("host", "f.node", "f.kind", "f.feature").agg(F.count("*").alias("c"))
     m = F.max(F.when(F.col("kind") == PAGE, F.col("c")))
     most = F.log(F.greatest(m, F.lit(2)))  # a node on one page is not judged
     content = 1 - F.avg(F.when(F.col("kind") == TEXT, F.log("c"))) / most

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 from collections import Counter
 
 from hackney.llm.page_blocks import main_blocks, page_blocks
@@ -109,6 +110,32 @@ def test_a_name_never_removes_the_article():
     assert texts(f'<main><article>{story}</article><div id=comments><article class=comment>{"<p>Well said." * 9}</article></div></main>') == told
 
 
+def test_attributes_are_read_in_order():
+    def text(html):
+        return "|".join(b.text for b in main_blocks(*page_blocks(html)))
+
+    assert text('<div style="overflow:hidden">shown</div><div hidden>not</div><p HIDDEN="">not</p>') == "shown"
+    assert text('<article aria-hidden="false">a</article>') == text("<article data-hidden=0>a</article>") == "a"
+    assert text("""<a title="a < b">x</a> <a title='>' href=y>z</a>""") == "x z"
+    assert text('<a title="never closed>x</a> 1 <b 2 <i>y</i> <! <a') == "x 1 <b 2 y <! <a"
+    article = '<h2 id="search-for-survivors">Search</h2><p>text</p><h2 id="comments-on-the-law">Law</h2><p id="ad-astra">stars</p>'
+    assert text(f"<article>{article}</article>") == "Search|text|Law|stars"
+
+
+def test_long_and_deep_pages_are_read_in_linear_time():
+    for part in ("<div>a", "<a =\"<a ='\"'", "<!", "<a<", "<li><ul><div>b", "<p '", "</p"):
+        started = time.process_time()
+        page_blocks(part * 40_000)
+        assert time.process_time() - started < 10, part
+
+
+def test_two_pages_with_one_article_keep_it(spark):
+    article = "".join(f"<p class=t{i}>Paragraph {i} of an article that both pages show.</p>" for i in range(4))
+    rows = [(i, "http://c.example/", f"<div>{article}<p class=other>Teaser {i} with other words.</p></div>") for i in range(2)]
+    got = main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert all("Paragraph 3 of an article" in r.text for r in got)
+
+
 def test_a_sites_template_leaves_its_pages(spark):
     def page(i):
         return f"<body><div class=top><span>Daily News</span></div><div class=t{0}>Story {i} of the day</div><div class=end>All rights reserved</div>"
