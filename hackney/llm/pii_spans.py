@@ -95,11 +95,25 @@ def base_spans(text: str) -> list[Span]:
     return found
 
 
+def partly_covered(start: int, end: int, covered: list[tuple[int, int]], first: int) -> bool:
+    """Whether a span of ``covered``, from place ``first`` on, overlaps this one other than as a part of it."""
+    while first < len(covered) and covered[first][0] < end:
+        a, b = covered[first]
+        if b > start and (a < start or b > end or (a, b) == (start, end)):
+            return True
+        first += 1
+    return False
+
+
 def candidates(text: str, taken: list[Span]) -> Iterator[tuple[int, int, tuple[int, ...]]]:
     """Other spans that may be private: start, end, and the labelers' votes followed by the span's features."""
-    covered = sorted((start, end) for _, start, end in taken)
+    covered, passed = sorted((start, end) for _, start, end in taken), 0
     for m in _CANDIDATE.finditer(text):
         start, end = m.span()
+        while passed < len(covered) and covered[passed][1] <= start:
+            passed += 1
+        if partly_covered(start, end, covered, passed):
+            continue
         body = m[0]
         before = _WORD.findall(text[max(0, start - 40) : start].lower())[-3:]
         word = 1 if not PRIVATE_WORDS.isdisjoint(before) else -1 if not HARMLESS_WORDS.isdisjoint(before) else 0
@@ -111,7 +125,7 @@ def candidates(text: str, taken: list[Span]) -> Iterator[tuple[int, int, tuple[i
         letters = any(c.isalpha() for c in body)
         distinct = len(set(body))
         random = 1 if len(body) >= 16 and distinct >= 10 and 5 * len(_TURN.findall(body)) >= len(body) else -1 if distinct <= 3 else 0
-        if n_digits < 4 and not identifier and word < 1 and random < 1 or any(a < end and start < b for a, b in covered):
+        if n_digits < 4 and not identifier and word < 1 and random < 1:
             continue
         pattern = 1 if identifier else -1 if plain or _PLAIN_NUMBER.fullmatch(body) or len(body) < 7 else 0
         around = text[max(0, start - 3) : start].strip(), text[end : end + 1]
@@ -123,24 +137,29 @@ def candidates(text: str, taken: list[Span]) -> Iterator[tuple[int, int, tuple[i
 N_LABELERS = 4
 
 
+#: What labelers are expected to vote (against, abstain, for) on private and on harmless spans, and the weight of that next to the corpus.
+EXPECTED_VOTES = np.array([[0.05, 0.35, 0.6], [0.39, 0.6, 0.01]])
+EXPECTED_WEIGHT = 0.05
+
+
 def labeler_reliability(patterns: np.ndarray, counts: np.ndarray, rounds: int = 50) -> np.ndarray:
     """Probability that each vote pattern marks a private span, by expectation-maximisation.
 
     ``patterns`` has a row per distinct combination of votes (-1, 0, 1).  Labelers are taken
-    as independent given the truth; the first guess is the majority of the votes.  Without
-    more votes for than against it a span is harmless, so that the many plain words and
-    numbers never pass for the private class.
+    as independent given the truth; the first guess is the majority of the votes, which a
+    labeler found reliable can overrule.  What labelers are expected to do counts as a twentieth more
+    spans, so that the private class keeps its meaning where nearly all spans are harmless.
     """
-    disputed = patterns.sum(axis=1) > 0
-    belief = disputed / (1 + np.exp(-2.0 * patterns.sum(axis=1)))
+    belief = 1 / (1 + np.exp(1 - 2.0 * patterns.sum(axis=1)))
     votes = np.stack([patterns == v for v in (-1, 0, 1)], axis=2)  # pattern, labeler, vote
     for _ in range(rounds):
         odds = np.zeros(len(patterns))
-        for truth, sign in ((belief, 1), (1 - belief, -1)):
+        for truth, sign, expected in ((belief, 1, EXPECTED_VOTES[0]), (1 - belief, -1, EXPECTED_VOTES[1])):
             weight = truth * counts
-            share = (np.einsum("p,plv->lv", weight, votes) + 1) / (weight.sum() + 3)
+            more = EXPECTED_WEIGHT * weight.sum() + 1
+            share = (np.einsum("p,plv->lv", weight, votes) + more * expected) / (weight.sum() + more)
             odds += sign * (np.log(share)[None] * votes).sum(axis=(1, 2)) + sign * np.log(weight.sum() + 1)
-        belief = disputed / (1 + np.exp(-np.clip(odds, -30, 30)))
+        belief = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
     return belief
 
 
@@ -182,7 +201,7 @@ def fit_span_classifier(docs: DataFrame) -> np.ndarray:
 
 
 def text_spans(text: str, weights: np.ndarray) -> list[Span]:
-    """All private spans of a text, by kind and start; added ones never overlap the base kinds."""
+    """All private spans of a text, by kind and start; one that was added may hold a base span, as a token can hold a card number."""
     found = base_spans(text)
     others = list(candidates(text, found))
     if others:

@@ -3,8 +3,8 @@
 A fixed cutoff that suits English news is wrong for German forum posts.  Here every
 measure gets its limits from quantiles of the documents of the same language and source.
 The quantiles come from mergeable sketches: one pass builds a sketch per language and
-source, sketches of small groups are replaced by the merged one of their language, and
-the limits are joined back to the documents.
+source, the quantiles of small groups lean on those of their whole language, and the
+limits are joined back to the documents.
 
 Everything runs as built-in SQL functions; no document leaves the JVM.
 """
@@ -20,8 +20,8 @@ from hackney.sources.workspace import checkpoint_root
 LEAST_WORDS = 10
 MOST_REPEATED_PERCENT = 20
 WINDOW_WORDS = 5
-#: Documents that a language and source need for limits of their own.
-LEAST_DOCUMENTS = 200
+#: Documents that the quantiles of the whole language weigh as much as, next to a source's own documents.
+LANGUAGE_WEIGHT = 200
 #: A limit lies this many times the distance from median to quartile beyond the quartile.
 REACH = 6.0
 #: Measures with the least distance from the quartile to a limit, for groups whose texts hardly differ.
@@ -98,10 +98,14 @@ def group_limits(measures: DataFrame) -> DataFrame:
     )
     by_language = sketches.groupBy(F.col("lang").alias("any_lang")).agg(*(F.kll_merge_agg_double(m).alias(f"all_{m}") for m in MEASURES))
     joined = sketches.join(by_language, F.col("lang").eqNullSafe(F.col("any_lang")))
+
+    def blended(m: str, q: float) -> Column:
+        own, whole = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for sketch in (m, f"all_{m}"))
+        return (F.col("n") * own + LANGUAGE_WEIGHT * whole) / (F.col("n") + LANGUAGE_WEIGHT)
+
     limits = []
     for m, least in MEASURES.items():
-        sketch = F.when(F.col("n") >= LEAST_DOCUMENTS, F.col(m)).otherwise(F.col(f"all_{m}"))
-        low, middle, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.5, 0.75))
+        low, middle, high = (blended(m, q) for q in (0.25, 0.5, 0.75))
         limits += [
             (low - F.greatest(REACH * (middle - low), F.lit(least))).alias(f"{m}_low"),
             (high + F.greatest(REACH * (high - middle), F.lit(least))).alias(f"{m}_high"),

@@ -12,7 +12,7 @@ Topics are not given, so they are learned: clusters of documents that use the sa
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -23,11 +23,16 @@ from hackney.llm.text_arrays import NOT_LETTERS, hashed_words
 from hackney.sources.tables import read_table
 from hackney.sources.workspace import checkpoint_root, run_folder
 
+#: Shares of tokens wanted for the values of a margin.
+Targets = Mapping[str, Mapping[str, float]]
+
 N_TOPICS = 8
 WORD_BUCKETS = 512
 #: Documents that give the topics their starting points, at most; they are chosen by a hash of the id.
 START_ROWS = 5_000
 TOPIC_ROUNDS = 20
+#: The topics stand once a round turns no centre by more than this, in cosine distance.
+LEAST_TURN = 1e-9
 #: Profiles are added up in steps of one part in so many, so that sums are exact and do not depend on their order.
 PROFILE_STEPS = 1 << 20
 MARGINS = ("source", "lang", "topic")
@@ -111,7 +116,7 @@ def learn_topics(docs: DataFrame, n_topics: int = N_TOPICS, start_rows: int = ST
     centres = np.array([row[0] for row in found])
     for _ in range(TOPIC_ROUNDS):
         before, centres = centres, moved(centres, summed_profiles(stored, centres))
-        if np.array_equal(before, centres):
+        if (1 - (before * centres).sum(axis=1)).max() < LEAST_TURN:  # centres are unit vectors
             break
     return centres
 
@@ -146,13 +151,21 @@ def with_topics(docs: DataFrame, centres: np.ndarray) -> DataFrame:
     return docs.withColumn("_assigned", assigned).withColumns({"topic": F.col("_assigned.topic"), "n_tokens": F.col("_assigned.n_tokens")}).drop("_assigned")
 
 
-def with_targets(cells: DataFrame, margins: Sequence[str], evenness: float) -> DataFrame:
-    """Add ``target_<margin>``: tokens wanted for the cell's value, as many over all values as the corpus has."""
+def with_targets(cells: DataFrame, margins: Sequence[str], evenness: float, targets: Targets | None = None) -> DataFrame:
+    """Add ``target_<margin>``: tokens wanted for the cell's value, as many over all values as the corpus has.
+
+    ``targets`` gives a margin's values their shares; they are rescaled over the values that
+    occur, and values without a share get none.  Other margins are evened out.
+    """
     cells = cells.coalesce(1)
     everything = Window.partitionBy()
     for m in margins:
         natural = F.sum("tokens").over(Window.partitionBy(m))
-        damped = F.pow(natural, F.lit(evenness))
+        if targets and m in targets:
+            shares = F.create_map(*[F.lit(part) for value, share in targets[m].items() for part in (str(value), float(share))])
+            damped = F.coalesce(F.element_at(shares, F.col(m)), F.lit(0.0))
+        else:
+            damped = F.pow(natural, F.lit(evenness))
         # each cell adds its part of its value's damped share, so every value counts once
         cells = cells.withColumns({"_damped": damped, "_part": damped * F.col("tokens") / natural})
         scale = F.sum("tokens").over(everything) / F.sum("_part").over(everything)
@@ -170,13 +183,64 @@ def rake(cells: DataFrame, margins: Sequence[str], rounds: int = ROUNDS) -> Data
     raked = cells.coalesce(1).withColumn("weight", F.col("tokens").cast("double"))
     for margin in [*margins] * rounds:
         now = F.sum("weight").over(Window.partitionBy(margin))
-        raked = raked.withColumn("weight", F.col("weight") * F.col(f"target_{margin}") / now)
+        raked = raked.withColumn("weight", F.coalesce(F.try_divide(F.col("weight") * F.col(f"target_{margin}"), now), F.lit(0.0)))
     return raked
 
 
-def mix_sources(docs: DataFrame, margins: Sequence[str] = MARGINS, evenness: float = EVENNESS) -> DataFrame:
+def wanted_cells(known: DataFrame, margins: Sequence[str], evenness: float, targets: Targets | None, all_kept_from: float) -> DataFrame:
+    """Every cell's ``tokens``, the ``weight`` wanted for it and the ``rate`` at which its documents are kept.
+
+    ``rate`` never exceeds 1.  Where it is 1, the cell may hold less than its targets want.
+    """
+    cells = known.groupBy(*(F.coalesce(F.col(m).cast("string"), F.lit("")).alias(m) for m in margins))
+    cells = cells.agg(F.sum("n_tokens").alias("tokens")).where("tokens > 0")
+    raked = rake(with_targets(cells, margins, evenness, targets), margins)
+    wanted = raked.withColumn("ratio", F.col("weight") / F.col("tokens")).checkpoint()
+    most = wanted.agg(F.percentile("ratio", F.lit(all_kept_from), F.col("tokens"))).first()[0] or 1.0
+    return wanted.withColumn("rate", F.least(F.col("ratio") / most, F.lit(1.0)))
+
+
+def mix_report(mixed: DataFrame, margins: Sequence[str] = MARGINS, targets: Targets | None = None) -> DataFrame:
+    """How the sample of ``mix_sources`` turned out: ``margin``, ``value``, ``share``, ``sampled_share`` and ``target_share``.
+
+    Shares are of tokens, before and after sampling.  ``target_share`` is NULL for margins without
+    targets.  A value whose cells give all they have can stay below its target; the others
+    then lie above theirs.
+    """
+    report = None
+    for m in margins:
+        value = F.coalesce(F.col(m).cast("string"), F.lit(""))
+        sampled = F.sum(F.when(F.col("kept"), F.col("n_tokens")).otherwise(0))
+        sizes = mixed.groupBy(value.alias("value")).agg(F.sum("n_tokens").alias("tokens"), sampled.alias("sampled"))
+        whole = Window.partitionBy()
+        shares = {str(v): s / sum(targets[m].values()) for v, s in targets[m].items()} if targets and m in targets else {}
+        wanted = F.element_at(F.create_map(*[F.lit(x) for pair in shares.items() for x in pair]), F.col("value")) if shares else F.lit(None)
+        part = sizes.select(
+            F.lit(m).alias("margin"),
+            "value",
+            F.try_divide("tokens", F.sum("tokens").over(whole)).alias("share"),
+            F.try_divide("sampled", F.sum("sampled").over(whole)).alias("sampled_share"),
+            wanted.cast("double").alias("target_share"),
+        )
+        report = part if report is None else report.unionAll(part)
+    return report
+
+
+def mix_sources(
+    docs: DataFrame,
+    margins: Sequence[str] = MARGINS,
+    evenness: float = EVENNESS,
+    targets: Targets | None = None,
+    all_kept_from: float = ALL_KEPT_FROM,
+) -> DataFrame:
     """Add ``topic``, ``n_tokens``, ``probability`` and ``kept`` to ``docs``.
 
+    ``targets`` maps a margin to the token shares wanted for its values, such as
+    ``{"lang": {"en": 0.5, "de": 0.5}}``; values it does not name are left out of the sample.
+    Margins without targets move towards equal shares by ``evenness``.  With
+    ``all_kept_from`` at 1, no cell gives less than its targets want, at the price of a
+    smaller sample; ``mix_report`` shows what came out.
+
     ``docs`` needs ``doc_id``, ``text``, ``source`` and ``lang``; columns with the names that
     are added are replaced, others stay.  A NULL source or language counts like an empty one.
     Texts without words have probability 0.  Whether a document is kept depends on its id
@@ -184,12 +248,9 @@ def mix_sources(docs: DataFrame, margins: Sequence[str] = MARGINS, evenness: flo
     """
     known = with_topics(docs, learn_topics(docs))
     keys = {m: F.coalesce(F.col(m).cast("string"), F.lit("")) for m in margins}
-    cells = known.groupBy(*(key.alias(m) for m, key in keys.items())).agg(F.sum("n_tokens").alias("tokens")).where("tokens > 0")
     checkpoint_root(docs.sparkSession)
-    raked = rake(with_targets(cells, margins, evenness), margins)
-    wanted = raked.withColumn("ratio", F.col("weight") / F.col("tokens")).checkpoint()
-    most = wanted.agg(F.percentile("ratio", F.lit(ALL_KEPT_FROM), F.col("tokens"))).first()[0] or 1.0
-    rates = wanted.select(*(F.col(m).alias(f"_{m}") for m in margins), F.least(F.col("ratio") / most, F.lit(1.0)).alias("_rate"))
+    cells = wanted_cells(known, margins, evenness, targets, all_kept_from)
+    rates = cells.select(*(F.col(m).alias(f"_{m}") for m in margins), F.col("rate").alias("_rate"))
     on = [keys[m] == F.col(f"_{m}") for m in margins]
     uniform = (F.pmod(F.xxhash64("doc_id", F.lit(4)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     rate = F.when(F.col("n_tokens") > 0, F.coalesce("_rate", F.lit(0.0))).otherwise(0.0)

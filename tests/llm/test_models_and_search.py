@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hackney.llm.bit_sliced_search import top_k_products, whole_vectors
 from hackney.llm.importance_resampling import gumbel_top_k, resample
-from hackney.llm.source_mix import learn_topics, mix_sources, rake
+from hackney.llm.source_mix import learn_topics, mix_report, mix_sources, rake
 from hackney.llm.text_arrays import NOT_LETTERS, hashed_words
 from hackney.llm.toxicity import fit_toxicity, score_toxicity
 
@@ -93,6 +93,21 @@ def test_mixing_holds_back_the_common_source(spark):
     assert mix_sources(docs.limit(0)).count() == 0
 
 
+def test_sampled_tokens_meet_given_targets(spark):
+    # made-up texts: four sources in two languages, one of them with most of the text
+    draw = random.Random(9)
+    rows = [(i, t, draw.choices("abcd", (70, 10, 10, 10))[0], draw.choices(("en", "de"), (4, 1))[0]) for i, t in enumerate(_texts(6000, 6))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string").repartition(4)
+    targets = {"source": {"a": 2, "b": 1, "c": 1}, "lang": {"de": 0.5, "en": 0.5}}
+    mixed = mix_sources(docs, ("source", "lang"), targets=targets, all_kept_from=1.0)
+    report = {(r.margin, r["value"]): r for r in mix_report(mixed, ("source", "lang"), targets).collect()}
+    assert report["source", "a"].share > 0.6 and report["source", "d"].target_share is None
+    wanted = {("source", "a"): 0.5, ("source", "b"): 0.25, ("source", "c"): 0.25, ("source", "d"): 0, ("lang", "de"): 0.5, ("lang", "en"): 0.5}
+    for key, share in wanted.items():
+        assert abs(report[key].sampled_share - share) < 0.04, key
+        assert not share or abs(report[key].target_share - share) < 1e-9
+
+
 def test_search_equals_all_products(spark):
     draw = np.random.default_rng(1)
     vectors = draw.normal(size=(400, 9)).round(2).tolist()

@@ -7,9 +7,11 @@ import re
 import time
 from collections import Counter
 
+import numpy as np
+
 from hackney.llm.page_blocks import main_blocks, page_blocks
-from hackney.llm.pii_spans import KINDS, base_spans, find_private_spans, mask_private_spans
-from hackney.llm.quality_rules import judge_quality
+from hackney.llm.pii_spans import KINDS, base_spans, candidates, find_private_spans, labeler_reliability, mask_private_spans
+from hackney.llm.quality_rules import MEASURES, group_limits, judge_quality
 from hackney.llm.site_style_tree import main_texts
 
 
@@ -87,6 +89,45 @@ def test_secrets_made_mostly_of_letters_are_found_and_prose_is_not(spark):
     assert all(masked[i] == text for i, text in enumerate(prose * 500, len(secrets)))
 
 
+def test_a_reliable_labeler_overrules_the_majority():
+    # made-up votes: the first labeler is always right, the others vote at random
+    draw = random.Random(8)
+    seen = Counter()
+    for _ in range(20_000):
+        private = draw.random() < 0.3
+        seen[(1 if private else -1, 1 if private else -1, *draw.choices((-1, 0, 1), k=2))] += 1
+    patterns = np.array(sorted(seen))
+    belief = labeler_reliability(patterns, np.array([seen[tuple(p)] for p in patterns.tolist()], dtype=float))
+    assert all((b > 0.5) == (p[0] == 1) for p, b in zip(patterns, belief))
+    assert any(p.sum() <= 0 and b > 0.5 for p, b in zip(patterns, belief))
+
+
+def test_a_secret_covers_the_card_number_in_it(spark):
+    token = "04dbebab91abc4111111111111111ec699e1188f962a"  # made up; holds a number that passes as a card's
+    docs = spark.createDataFrame([(i, f"api token = {token}x{i % 10} end") for i in range(50)], "doc_id long, text string")
+    found = find_private_spans(docs).first()
+    assert [s.kind for s in found.spans] == ["card", "secret"]
+    assert "4111" not in mask_private_spans(docs).first().text and "962a" not in mask_private_spans(docs).first().text
+
+
+def test_many_spans_are_compared_in_linear_time():
+    text = "4111 1111 1111 1111, Xk29dLq03mWz8Rt5Ybz, " * 20_000
+    started = time.process_time()
+    assert len(list(candidates(text, base_spans(text)))) == 20_000
+    assert time.process_time() - started < 20
+
+
+def test_limits_do_not_jump_with_the_number_of_documents(spark):
+    measures = "lang string, source string, " + ", ".join(f"{m} double" for m in MEASURES)
+
+    def limits(n):
+        rows = [("en", "large", *[1.0 + i % 10 / 10] * 4) for i in range(2000)] + [("en", "small", *[3.0 + i % 7 / 10] * 4) for i in range(n)]
+        return group_limits(spark.createDataFrame(rows, measures)).where("for_source = 'small'").first()
+
+    before, after = limits(199), limits(200)
+    assert all(abs(a - b) < 0.05 for a, b in zip(before[2:], after[2:]))
+
+
 def test_blocks_of_tag_soup():
     def texts(html):
         return [b.text for b in main_blocks(*page_blocks(html))]
