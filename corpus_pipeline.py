@@ -4,6 +4,10 @@ Each stage takes the session, the documents that the stage before kept, and the
 the input tables, and returns a DataFrame.  ``run`` writes every stage's result as Parquet
 and reads it back, so a lost executor never costs more than the stage at work.  All
 stages but the last return the columns of ``documents``.
+
+``doc_id`` names a document in every decision.  Rows without one therefore leave with the
+first stage.  If several rows share an id, they are kept or dropped together by the first
+stage, and only the one whose text comes first in order stays after near copies.
 """
 
 from __future__ import annotations
@@ -34,7 +38,10 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
     """Keep the document with the smallest id of every class of copies and near copies."""
     classes = jaccard_classes(docs, n_words=COPY_WORDS, percent=COPY_PERCENT)
     first = classes.where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    others = [c for c in docs.columns if c != "doc_id"]
+    row = F.min(F.struct("text", *(c for c in others if c != "text"))).alias("row")
+    kept = docs.join(first, "doc_id", "left_semi").groupBy("doc_id").agg(row)
+    return kept.select("doc_id", *(f"row.{c}" for c in others)).select(*docs.columns)
 
 
 def mask_private_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -3,12 +3,14 @@
 Two generative models over hashed n-grams, one of target text and one of the whole raw
 corpus, give each document a log importance weight: how much likelier the target model
 is to produce it.  Adding Gumbel noise to the log weights and keeping the ``k`` largest
-sums draws ``k`` documents without replacement in proportion to their weights.
+sums draws ``k`` documents without replacement in proportion to their weights: that is what
+``resample`` does when it is told how many documents to keep.
 
 N-grams are words, word pairs, runs of punctuation and immediate repeats of any word, so
-both vocabulary and layout junk count.  Log weights are sums, so they are compared with what
-a text of the same length needs.  ``k`` is not fixed: it is the number of documents that score
-at least as high per n-gram as nearly all target text does.
+both vocabulary and layout junk count.  Without a given number, ``resample`` serves as a quality
+filter.  Log weights are sums that grow with a text's length, so each is first lowered by what
+nearly all target text of that length has.  All documents with something left are kept, give
+or take those at the edge, where the noise decides.
 """
 
 from __future__ import annotations
@@ -113,12 +115,15 @@ def gumbel_top_k(weighted: DataFrame, k: int, seed: int = 0, weight: str = "log_
     return others.unionByName(ranked).drop("step")
 
 
-def resample(docs: DataFrame, target_ids: DataFrame, target_rows: int = TARGET_ROWS, missed_target: float = MISSED_TARGET) -> DataFrame:
+def resample(
+    docs: DataFrame, target_ids: DataFrame, n_kept: int | None = None, target_rows: int = TARGET_ROWS, missed_target: float = MISSED_TARGET
+) -> DataFrame:
     """Decide which documents of ``docs`` (``doc_id``, ``text``) to keep.
 
-    ``target_ids`` names trusted documents.  Returns ``doc_id``, ``log_weight``, ``key`` (with
-    noise, above what nearly all trusted text of that length has) and ``kept``, one row per row of ``docs``.  Texts without words or signs, and NULL
-    ones, are never kept.  Without any target document there is nothing to compare with, and
+    ``target_ids`` names trusted documents.  ``n_kept`` documents are drawn in proportion to
+    their importance; without it, those are kept that read like nearly all trusted text.
+    Returns ``doc_id``, ``log_weight``, ``key`` (what the decision ranks, noise included) and
+    ``kept``, one row per row of ``docs``.  Texts without words or signs, and NULL ones, are never kept.  Without any target document there is nothing to compare with, and
     every other text is kept.
     """
     checkpoint_root(docs.sparkSession)
@@ -127,6 +132,8 @@ def resample(docs: DataFrame, target_ids: DataFrame, target_rows: int = TARGET_R
     trusted = docs.select("doc_id", "text").join(F.broadcast(target.where(~judges)), "doc_id")
     ratios = log_ratios(bucket_counts(trusted), bucket_counts(docs))
     weighted = log_weights(docs, ratios).checkpoint()
+    if n_kept is not None:
+        return gumbel_top_k(weighted, n_kept).drop("n_grams")
     known = weighted.join(F.broadcast(target.where(judges)), "doc_id")
     length = F.col("n_grams") + NEUTRAL_GRAMS
     least = known.agg(F.percentile_approx(F.col("log_weight") / length, missed_target, 10_000)).first()[0]

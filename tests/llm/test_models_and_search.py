@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 
 import numpy as np
@@ -43,6 +44,14 @@ def test_resampling_keeps_text_like_the_target(spark):
     assert resample(docs, target.limit(0)).where("kept").count() == 460
 
 
+def test_a_given_number_is_drawn_in_proportion_to_importance(spark):
+    docs = spark.createDataFrame([(i, "good words here" if i % 2 else "other words there") for i in range(4000)], "doc_id long, text string")
+    drawn = resample(docs, docs.where("doc_id % 2 = 1").select("doc_id"), n_kept=400).collect()
+    kept = [r.doc_id % 2 for r in drawn if r.kept]
+    weight = {r.doc_id % 2: math.exp(r.log_weight) for r in drawn}
+    assert len(kept) == 400 and abs(sum(kept) / 400 - weight[1] / (weight[0] + weight[1])) < 0.08
+
+
 def test_long_target_text_does_not_let_short_junk_pass(spark):
     draw = random.Random(9)
     long = [" ".join(f"odd{i}" if n % 10 == 0 else draw.choice(WORDS) for n in range(2000)) for i in range(12)]
