@@ -110,10 +110,6 @@ def candidates(text: str, taken: list[Span]) -> Iterator[tuple[int, int, tuple[i
     covered, passed = sorted((start, end) for _, start, end in taken), 0
     for m in _CANDIDATE.finditer(text):
         start, end = m.span()
-        while passed < len(covered) and covered[passed][1] <= start:
-            passed += 1
-        if partly_covered(start, end, covered, passed):
-            continue
         body = m[0]
         before = _WORD.findall(text[max(0, start - 40) : start].lower())[-3:]
         word = 1 if not PRIVATE_WORDS.isdisjoint(before) else -1 if not HARMLESS_WORDS.isdisjoint(before) else 0
@@ -127,6 +123,10 @@ def candidates(text: str, taken: list[Span]) -> Iterator[tuple[int, int, tuple[i
         random = 1 if len(body) >= 16 and distinct >= 10 and 5 * len(_TURN.findall(body)) >= len(body) else -1 if distinct <= 3 else 0
         if n_digits < 4 and not identifier and word < 1 and random < 1:
             continue
+        while passed < len(covered) and covered[passed][1] <= start:
+            passed += 1
+        if partly_covered(start, end, covered, passed):
+            continue
         pattern = 1 if identifier else -1 if plain or _PLAIN_NUMBER.fullmatch(body) or len(body) < 7 else 0
         around = text[max(0, start - 3) : start].strip(), text[end : end + 1]
         signs = 1 if around[0][-1:] in ("=", ":", '"', "'", "#") and around[0] else -1 if around[0][-1:] in ("$", "€", "£") and around[0] or around[1] == "%" else 0
