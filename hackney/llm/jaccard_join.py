@@ -1,4 +1,4 @@
-"""Link documents whose sets of word n-grams are nearly the same, exactly and at any scale.
+"""Link documents whose sets of word n-grams are nearly the same, at any scale.
 
 Two documents link when the Jaccard similarity of their distinct n-word shingles is
 at least ``percent`` percent.  The work goes in four steps:
