@@ -111,6 +111,84 @@ def shareable_trips_by_date(clean: DataFrame, reach_seconds: int = 300, slice_se
     )
 
 
+def emptied_cab_reuse_by_zone(
+    clean: DataFrame, wait_seconds: int = 600, max_seconds: int = 4 * HOUR, slice_seconds: int = 6 * HOUR
+) -> DataFrame:
+    """Per zone: pickups, drop-offs, and the most pickups that cabs emptied there up to ``wait_seconds`` before can serve.
+
+    A cab serves one pickup and a pickup takes one cab.  All cabs wait equally long, so it is
+    best to send the one that has waited longest, and the number of waiting cabs is all
+    there is to know about a moment: those that still wait, plus the drop-offs, less the pickups.
+
+    A zone is cut into time slices, which are worked on apart.  How many cabs wait when a
+    slice begins is unknown then, but it matters in a simple way only: each further cab gives one
+    more served pickup until some number is reached, and the cabs left at the end follow
+    from those at the start by adding a constant and keeping within two bounds.  Running a slice with
+    no cab and with any number of cabs finds these numbers.  A last pass strings the slices of a
+    zone together.  Events of the same second are added up first, so a slice has at most
+    ``slice_seconds`` steps however busy its zone is.  Trips that do not last longer than 0
+    and less than ``max_seconds`` are left out, as are those without a pickup zone.
+    """
+    trips = single_trips(clean.where(F.col(S.PICKUP_ZONE).isNotNull()), S.PICKUP, S.DROPOFF, S.PICKUP_ZONE, S.DROPOFF_ZONE).select(
+        S.PICKUP_ZONE, S.DROPOFF_ZONE, TF.epoch_seconds(S.PICKUP).alias("begin"), TF.epoch_seconds(S.DROPOFF).alias("end")
+    )
+    trips = trips.where((F.col("end") > F.col("begin")) & (F.col("end") - F.col("begin") < max_seconds))
+
+    def event(zone: str, second: str, emptied: int):
+        return F.struct(F.col(zone).alias("zone"), F.col(second).alias("second"), F.lit(emptied).alias("emptied"))
+
+    moments = (
+        trips.select(F.explode(F.array(event(S.PICKUP_ZONE, "begin", 0), event(S.DROPOFF_ZONE, "end", 1))).alias("event"))
+        .groupBy("event.zone", "event.second")
+        .agg(F.sum("event.emptied").alias("emptied"), F.sum(1 - F.col("event.emptied")).alias("pickups"))
+    )
+
+    def slice_of(second):
+        return F.floor(second / slice_seconds).cast("bigint")
+
+    second = F.col("second")
+    # drop-offs shortly before a slice also visit it, to show how many cabs can still be waiting
+    visited = moments.withColumn("slice", F.explode(F.sequence(slice_of(second), slice_of(second + wait_seconds))))
+    before = Window.partitionBy("zone", "slice").orderBy("second").rangeBetween(-wait_seconds, -1)
+    slices = (
+        visited.withColumn("recent", F.coalesce(F.sum("emptied").over(before), F.lit(0)).cast("bigint"))
+        .where(F.col("slice") == slice_of(second))
+        .groupBy("zone", "slice")
+        .agg(
+            F.sum("pickups").alias("pickups"),
+            F.sum("emptied").alias("emptied"),
+            F.array_sort(F.collect_list(F.struct("second", "recent", "emptied", "pickups"))).alias("steps"),
+        )
+    )
+
+    def run_slice(waiting):
+        """Cabs left and pickups served when ``waiting`` cabs are there at the start."""
+        def step(state, now):
+            cabs = F.least(state["waiting"], now["recent"]) + now["emptied"]
+            served = F.least(cabs, now["pickups"])
+            return F.struct((cabs - served).alias("waiting"), (state["served"] + served).alias("served"))
+
+        return F.aggregate("steps", F.struct(waiting.cast("bigint").alias("waiting"), F.lit(0).cast("bigint").alias("served")), step)
+
+    ends = slices.select("zone", "slice", "pickups", "emptied", run_slice(F.lit(0)).alias("none"), run_slice(F.lit(2**62)).alias("any"))
+
+    def string_together(state, part):
+        left = state["waiting"] + part["emptied"] - part["pickups"]
+        gained = F.least(state["waiting"], part["any"]["served"] - part["none"]["served"])
+        return F.struct(
+            F.greatest(part["none"]["waiting"], F.least(part["any"]["waiting"], left)).alias("waiting"),
+            (state["served"] + part["none"]["served"] + gained).alias("served"),
+        )
+
+    nothing = F.struct(F.lit(0).cast("bigint").alias("waiting"), F.lit(0).cast("bigint").alias("served"))
+    parts = F.array_sort(F.collect_list(F.struct("slice", "pickups", "emptied", "none", "any")))
+    return ends.groupBy("zone").agg(
+        F.sum("pickups").alias("pickup_count"),
+        F.sum("emptied").alias("dropoff_count"),
+        F.aggregate(parts, nothing, string_together, lambda state: state["served"]).alias("reuse_count"),
+    )
+
+
 def run_cabs_in_use_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cabs_in_use_by_hour(clean_trip_records(spark, tables_dir))
 
@@ -123,6 +201,10 @@ def run_shareable_trips_by_date(spark: SparkSession, tables_dir: str) -> DataFra
     return shareable_trips_by_date(clean_trip_records(spark, tables_dir))
 
 
+def run_emptied_cab_reuse_by_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return emptied_cab_reuse_by_zone(clean_trip_records(spark, tables_dir))
+
+
 # The peak of an hour is reached at its start or at some pickup within it.
 CABS_IN_USE_BY_HOUR_SQL = SINGLE_TRIPS_CTE + """
 , trips AS (

@@ -12,7 +12,10 @@ previous output, so a rerun after a stop anywhere gives the same results.
 
 from __future__ import annotations
 
+import csv
+from collections.abc import Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -169,6 +172,59 @@ def ingest_csv_to_parquet(
     return Landing(landed, describe_schema(landed), landed.limit(preview_rows))
 
 
+def plain_name(name: str) -> str:
+    """A header name without surrounding white space, in lower case."""
+    return name.strip().lower()
+
+
+def files_by_header(spark: SparkSession, folder: str) -> dict[tuple[str, ...], list[str]]:
+    """The CSV files below ``folder``, grouped by their header of plain names.
+
+    Spark reads the first line of each file only.  A header that names a column twice is an error.
+    """
+    groups: dict[tuple[str, ...], list[str]] = {}
+    for uri in sorted(spark.read.text(folder).inputFiles()):
+        path = unquote(uri)
+        line = spark.read.text(path).limit(1)
+        header = tuple(plain_name(name) for name in read_csv_line(line))
+        if len(set(header)) < len(header):
+            raise ValueError(f"{path} names a column twice: {header}")
+        if header:
+            groups.setdefault(header, []).append(path)
+    return groups
+
+
+def read_csv_line(line: DataFrame) -> list[str]:
+    """The fields of a one-row text table's CSV line; none if the table is empty."""
+    rows = line.collect()
+    return next(csv.reader([rows[0][0]])) if rows else []
+
+
+def ingest_changed_layouts(spark: SparkSession, folder: str, table_path: str, columns: Sequence[str]) -> DataFrame:
+    """Land CSV files of differing layouts as one Parquet table of text columns, replacing earlier output.
+
+    ``folder`` holds a folder ``source_file=NAME`` per file.  Each value lands in the column
+    that its file's header names, whatever the name's case, white space around it, or place.
+    ``columns`` come out in their order after ``source_file``; a column that a file
+    lacks is NULL there, as are empty fields.  A header name outside ``columns`` is an error, so
+    that a new column is noticed instead of lost.  Files of one layout are read together, in a single scan.
+    """
+    landed = None
+    for header, paths in files_by_header(spark, folder).items():
+        unknown = set(header) - set(columns)
+        if unknown:
+            raise ValueError(f"{paths[0]} has columns that are not expected: {sorted(unknown)}")
+        schema = T.StructType([T.StructField(name, T.StringType()) for name in (*header, S.SOURCE_FILE)])
+        lines = spark.read.schema(schema).option("header", True).option("basePath", folder).csv(paths)
+        missing = [F.lit(None).cast("string").alias(name) for name in columns if name not in header]
+        lines = lines.select(S.SOURCE_FILE, *header, *missing).select(S.SOURCE_FILE, *columns)
+        landed = lines if landed is None else landed.union(lines)
+    if landed is None:
+        raise FileNotFoundError(f"no CSV files with a header under {folder}")
+    write_parquet(landed, table_path)
+    return read_parquet(spark, table_path, landed.schema)
+
+
 def nightly_trip_reports(spark: SparkSession, csv_dir: str, out_root: str) -> DataFrame:
     """Land, clean, store and report: the whole chain; one row per published report with its size.
 

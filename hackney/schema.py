@@ -74,6 +74,16 @@ ZONE_SCHEMA = T.StructType(
     ]
 )
 
+# One received copy of a trip record.
+ARRIVAL_SCHEMA = T.StructType(
+    [
+        T.StructField("trip_id", T.LongType(), True),
+        T.StructField("vendor_id", T.IntegerType(), True),
+        T.StructField("source_file", T.StringType(), True),
+        T.StructField("received_at", T.TimestampNTZType(), True),
+    ]
+)
+
 # Published reports: schema used to read a report back from CSV.
 REPORT_SCHEMAS: dict[str, T.StructType] = {
     "avg_trip_distance_by_hour": T.StructType(

@@ -241,6 +241,33 @@ def stream_trips_per_window(
     return _start_stateful(spark, _trigger(writer, available_now, interval))
 
 
+def stream_resend_bursts(
+    spark: SparkSession, source_dir: str, result_dir: str, checkpoint_dir: str,
+    available_now: bool = True, files_per_batch: int | None = None, interval: str = "1 minute",
+    pause_minutes: int = 30, least: int = 3,
+) -> StreamingQuery:
+    """Bursts of ``least`` or more copies of one record, each at most ``pause_minutes`` after the one before.
+
+    Every run of copies is a session kept in state, also a single copy, as a late one may
+    lengthen a run or join two.  Copies without an arrival time are ignored.  The state grows
+    with the records, not with their copies, and is spread by record id.
+    """
+    reader = spark.readStream.schema(S.ARRIVAL_SCHEMA)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    copies = reader.parquet(source_dir).where(F.col("received_at").isNotNull())
+    # a session ends before its pause is over; one more microsecond lets a copy at the very end still join
+    pause = f"{pause_minutes} minutes 1 microsecond"
+    runs = copies.groupBy(S.TRIP_ID, F.session_window("received_at", pause)).agg(
+        F.min("received_at").alias("burst_start"), F.max("received_at").alias("burst_end"), F.count(F.lit(1)).alias("copy_count")
+    )
+
+    def finish(batch: DataFrame) -> DataFrame:
+        return batch.where(F.col("copy_count") >= least).select(S.TRIP_ID, "burst_start", "burst_end", "copy_count")
+
+    return _complete_result(spark, runs, result_dir, checkpoint_dir, finish, available_now, interval)
+
+
 # Final answers of the running aggregates in SQL over ``trip_records`` (the batch reports cover the rest).
 TRIPS_PER_WINDOW_SQL = CLEAN_TRIPS_CTE + """
 SELECT time_bucket(INTERVAL 15 MINUTE, tpep_pickup_datetime) AS window_start,
@@ -252,3 +279,14 @@ FROM clean GROUP BY 1, 2 ORDER BY 1
 ZONE_COUNTS_SQL = CLEAN_TRIPS_CTE + """
 SELECT pickup_zone, count(*) AS trip_count FROM clean WHERE pickup_zone IS NOT NULL GROUP BY 1 ORDER BY 1
 """
+
+RESEND_BURSTS_SQL = """
+WITH copies AS (
+  SELECT trip_id, received_at,
+         coalesce(received_at - lag(received_at) OVER (PARTITION BY trip_id ORDER BY received_at) > INTERVAL 30 MINUTE, true) AS opens
+  FROM record_arrivals WHERE received_at IS NOT NULL
+),
+runs AS (SELECT *, sum(opens::INT) OVER (PARTITION BY trip_id ORDER BY received_at ROWS UNBOUNDED PRECEDING) AS run FROM copies)
+SELECT trip_id, min(received_at) AS burst_start, max(received_at) AS burst_end, count(*) AS copy_count
+FROM runs GROUP BY trip_id, run HAVING count(*) >= 3
+"""
