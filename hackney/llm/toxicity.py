@@ -8,7 +8,8 @@ thousand weights, small enough to send to every task whatever the corpus holds.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,11 +18,14 @@ from pyspark.sql import functions as F
 
 from hackney.llm.text_arrays import LOWER, NOT_LETTERS, hashed_words, runs, span_hashes
 from hackney.sources.tables import read_table
+from hackney.sources.workspace import checkpoint_root
 
 FEATURES = 1 << 20
 STEM_BYTES = 5
 #: Labelled documents to learn from, at most; they are chosen by a hash of the id.
 TRAINING_ROWS = 20_000
+#: Times the learner meets each of them.
+PASSES = 4
 TOXIC_FROM = 0.3
 
 
@@ -38,48 +42,56 @@ def text_features(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.nd
         yield words.first_row, words.n_docs, numbers.astype(np.int64), np.concatenate([d for _, d in grams])
 
 
-def train_ftrl(
-    rows: list[np.ndarray], labels: list[int], passes: int = 4, alpha: float = 0.5, beta: float = 1.0, l1: float = 6.0, l2: float = 1.0
-) -> np.ndarray:
-    """Weights of a logistic regression over sets of feature numbers; the last weight is the intercept."""
+def labelled_examples(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, int]]:
+    """Distinct feature numbers, the intercept's included, and the label of each text of ``text``, ``toxic`` rows."""
+    for batch in batches:
+        labels = batch.column("toxic").to_pylist()
+        for row, n_texts, numbers, text in text_features(batch.column("text")):
+            distinct = np.unique(text * (FEATURES + 1) + numbers)
+            parts = np.split(distinct % (FEATURES + 1), np.searchsorted(distinct, np.arange(1, n_texts) * (FEATURES + 1)))
+            yield from ((np.append(part, FEATURES), label) for part, label in zip(parts, labels[row : row + n_texts]))
+
+
+def train_ftrl(examples: Iterable[tuple[np.ndarray, int]], alpha: float = 0.5, beta: float = 1.0, l1: float = 6.0, l2: float = 1.0) -> np.ndarray:
+    """Weights of a logistic regression over sets of feature numbers; the last weight is the intercept.
+
+    Each example is met once and then forgotten, so any number of them can stream through.
+    """
     z, n = np.zeros(FEATURES + 1), np.zeros(FEATURES + 1)
-    for _ in range(passes):
-        for features, label in zip(rows, labels):
-            zi, root = z[features], np.sqrt(n[features])
-            pull = np.where(features == FEATURES, 0.0, l1)
-            weights = np.where(np.abs(zi) > pull, (np.sign(zi) * pull - zi) / ((beta + root) / alpha + l2), 0.0)
-            gradient = 1 / (1 + np.exp(-np.clip(weights.sum(), -30, 30))) - label
-            grown = np.sqrt(root**2 + gradient**2)
-            z[features] += gradient - (grown - root) / alpha * weights
-            n[features] += gradient**2
-    pull = np.where(np.arange(FEATURES + 1) == FEATURES, 0.0, l1)
-    return np.where(np.abs(z) > pull, (np.sign(z) * pull - z) / ((beta + np.sqrt(n)) / alpha + l2), 0.0)
-
-
-def fit_toxicity(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS) -> tuple[np.ndarray, np.ndarray]:
+
+    def weights_at(features: np.ndarray) -> np.ndarray:
+        pull = np.where(features == FEATURES, 0.0, l1)
+        zi = z[features]
+        return np.where(np.abs(zi) > pull, (np.sign(zi) * pull - zi) / ((beta + np.sqrt(n[features])) / alpha + l2), 0.0)
+
+    for features, label in examples:
+        weights, before = weights_at(features), n[features]
+        gradient = 1 / (1 + np.exp(-np.clip(weights.sum(), -30, 30))) - label
+        z[features] += gradient - (np.sqrt(before + gradient**2) - np.sqrt(before)) / alpha * weights
+        n[features] += gradient**2
+    return weights_at(np.arange(FEATURES + 1))
+
+
+def fit_toxicity(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS, passes: int = PASSES) -> tuple[np.ndarray, np.ndarray]:
     """Numbers and weights of the features that count, learned from ``labels`` (``doc_id``, ``toxic``).
 
-    At most ``training_rows`` labelled documents are used, so one task can hold them.
-    Rows without a label or a document are ignored; without any, all weights are zero.
+    At most ``training_rows`` labelled documents are used.  They are stored once, in mixed
+    order, and stream ``passes`` times through one task, which holds a single batch of texts
+    at a time, however long they are together.  Rows without a label or a document are
+    ignored; without any, all weights are zero.
     """
+    checkpoint_root(docs.sparkSession)
     chosen = labels.where("toxic is not null").select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_rows)
-    known = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    known = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").repartition(1)
+    mixed_up = known.sortWithinPartitions(F.xxhash64("doc_id", F.lit(1)), "doc_id", "toxic", "text").select("text", "toxic").checkpoint()
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, order, targets = [], [], []
-        for batch in batches:
-            order += batch.column("doc_id").to_pylist()
-            targets += batch.column("toxic").to_pylist()
-            for _, n_texts, numbers, text in text_features(batch.column("text")):
-                distinct = np.unique(text * (FEATURES + 1) + numbers)
-                parts = np.split(distinct % (FEATURES + 1), np.searchsorted(distinct, np.arange(1, n_texts) * (FEATURES + 1)))
-                rows += [np.append(p, FEATURES).astype(np.int32) for p in parts]
-        mixed_up = sorted(range(len(rows)), key=lambda i: (order[i] * 0x9E3779B97F4A7C15 % (1 << 64), len(rows[i])))
-        weights = train_ftrl([rows[i] for i in mixed_up], [targets[i] for i in mixed_up])
+        weights = train_ftrl(labelled_examples(batches))
         used = np.flatnonzero(weights)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(weights[used])], names=["feature", "weight"])
 
-    model = known.repartition(1).mapInArrow(train, "feature long, weight double").toPandas()
+    repeated = reduce(DataFrame.unionAll, [mixed_up] * passes).coalesce(1)
+    model = repeated.mapInArrow(train, "feature long, weight double").toPandas()
     return model["feature"].to_numpy(dtype=np.int64), model["weight"].to_numpy(dtype=np.float64)
 
 

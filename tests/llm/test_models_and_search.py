@@ -13,7 +13,7 @@ from hackney.llm.bit_sliced_search import top_k_products, whole_vectors
 from hackney.llm.importance_resampling import gumbel_top_k, resample
 from hackney.llm.source_mix import learn_topics, mix_report, mix_sources, rake
 from hackney.llm.text_arrays import NOT_LETTERS, hashed_words
-from hackney.llm.toxicity import fit_toxicity, score_toxicity
+from hackney.llm.toxicity import FEATURES, fit_toxicity, score_toxicity, train_ftrl
 
 WORDS = [f"w{i}" for i in range(300)]
 
@@ -34,6 +34,44 @@ def test_toxic_words_are_learned_and_found_in_unseen_text(spark):
     assert unlearned.where("score <> 0.5").count() == 0
 
 
+def test_training_follows_the_update_rule_one_coordinate_at_a_time():
+    draw, alpha, beta, l1, l2 = random.Random(5), 0.5, 1.0, 0.3, 1.0
+    examples = [(sorted(draw.sample(range(30), 6)) + [FEATURES], draw.random() < 0.3) for _ in range(400)]
+    z, n = {}, {}
+
+    def weight(i):
+        pull = 0 if i == FEATURES else l1
+        if abs(z.get(i, 0)) <= pull:
+            return 0
+        return -(z[i] - math.copysign(pull, z[i])) / ((beta + math.sqrt(n[i])) / alpha + l2)
+
+    for features, label in examples:
+        before = {i: weight(i) for i in features}
+        gradient = 1 / (1 + math.exp(-sum(before.values()))) - label
+        for i in features:
+            rate_change = (math.sqrt(n.get(i, 0) + gradient**2) - math.sqrt(n.get(i, 0))) / alpha
+            z[i] = z.get(i, 0) + gradient - rate_change * before[i]
+            n[i] = n.get(i, 0) + gradient**2
+    weights = train_ftrl(((np.array(f), label) for f, label in examples), alpha, beta, l1, l2)
+    assert set(np.flatnonzero(weights)) == {i for i in z if weight(i)} and 5 < np.count_nonzero(weights) < 32
+    assert all(abs(weights[i] - weight(i)) < 1e-9 for i in z)
+
+
+def test_toxicity_training_is_the_same_in_small_batches(spark):
+    texts = _texts(60, 1) + _texts(40, 2, ["nastyword"]) + [None, "", "long " * 50_000]
+    docs = spark.createDataFrame([*enumerate(texts), (3, "another text under a known number")], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(60 <= i < 100)) for i in range(len(texts))], "doc_id long, toxic int")
+    whole = fit_toxicity(docs, labels)
+    batch_rows = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(batch_rows)
+    spark.conf.set(batch_rows, "7")
+    try:
+        dealt = fit_toxicity(docs.repartition(5), labels)
+    finally:
+        spark.conf.set(batch_rows, before)
+    assert len(whole[0]) > 1 and all(np.array_equal(a, b) for a, b in zip(whole, dealt))
+
+
 def test_resampling_keeps_text_like_the_target(spark):
     junk = [t.replace(" ", " &&& ") for t in _texts(60, 4)]
     texts = _texts(400, 3) + junk + [None, ""]
