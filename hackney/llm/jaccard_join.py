@@ -49,6 +49,8 @@ PASSAGE = 1 / 3
 #: Routing keys of a set, or a quarter of its shingles if that is more.
 MOST_KEYS = 150
 MOST_IN_PIECE, NO_LIMIT = 15, 1 << 40
+#: Long lists probed before the sets that can no longer link are dropped.
+PROBED_LISTS = 16
 
 
 def shingle_sets(words: Words, n_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -240,12 +242,18 @@ class ShingleIndex:
         counts = np.bincount(merged, minlength=len(self.sizes))
         hopeful = np.flatnonzero((counts >= needed - n_long) & self.left)
         hopeful = hopeful[(self.sizes[hopeful] * 100 >= self.percent * n) & (self.sizes[hopeful] * self.percent <= 100 * n)]
+        # a larger partner has to share more than the fewest lists that any partner needs
+        least = -(-self.percent * (n + self.sizes[hopeful]) // (100 + self.percent))
         shared = counts[hopeful]
-        if n_long and len(hopeful):
-            sought = lists[n_short:, None].astype(np.int64) * len(self.sizes) + hopeful
-            at = np.minimum(np.searchsorted(self.keys, sought), len(self.keys) - 1)
-            shared = shared + (self.keys[at] == sought).sum(axis=0)
-        return hopeful[100 * shared >= self.percent * (n + self.sizes[hopeful] - shared)]
+        for at in range(n_short, len(lists), PROBED_LISTS):
+            able = shared + len(lists) - at >= least
+            hopeful, least, shared = hopeful[able], least[able], shared[able]
+            if not len(hopeful):
+                break
+            sought = lists[at : at + PROBED_LISTS, None].astype(np.int64) * len(self.sizes) + hopeful
+            found = np.minimum(np.searchsorted(self.keys, sought), len(self.keys) - 1)
+            shared = shared + (self.keys[found] == sought).sum(axis=0)
+        return hopeful[shared >= least]
 
 
 def group_links(shingles: np.ndarray, bounds: np.ndarray, percent: int) -> Iterator[tuple[int, np.ndarray]]:

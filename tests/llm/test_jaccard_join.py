@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 
 from hackney.llm.components import connected_components
-from hackney.llm.jaccard_join import jaccard_classes
+from hackney.llm.jaccard_join import ShingleIndex, jaccard_classes
 
 
 def _shingles(text, n=4):
@@ -50,6 +51,23 @@ def test_classes_equal_those_of_all_pairs(spark, block_shingles):
     assert got == _all_pairs(rows)
 
 
+@pytest.mark.parametrize("percent", [60, 80, 85, 100])
+def test_search_finds_the_partners_of_every_set_near_the_threshold(percent):
+    draw = random.Random(percent)
+    base = [draw.getrandbits(63) for _ in range(230)]
+    sets = [{*draw.sample(base, draw.randint(1, 230)), *(draw.getrandbits(63) for _ in range(draw.randint(0, 9)))} for _ in range(60)]
+    sets += [{*draw.sample(base, draw.randint(195, 230)), *(draw.getrandbits(63) for _ in range(draw.randint(0, 9)))} for _ in range(150)]
+    sets += [set(base), set(base), {base[0]}, set()]
+    bounds = np.cumsum([0, *map(len, sets)])
+    index = ShingleIndex(np.array([x for s in sets for x in sorted(s)], dtype=np.uint64), bounds, percent)
+    n_links = 0
+    for i, own in enumerate(sets):
+        expected = [j for j, other in enumerate(sets) if own and 100 * len(own & other) >= percent * len(own | other)]
+        assert index.partners(i).tolist() == expected
+        n_links += len(expected)
+    assert len(sets) < n_links < len(sets) ** 2 or percent == 100
+
+
 def test_an_empty_table_has_no_classes(spark):
     assert jaccard_classes(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
