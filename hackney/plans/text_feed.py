@@ -87,7 +87,9 @@ def repeated_lines(text: DataFrame) -> DataFrame:
     Identical lines are grouped by file and content with a partial aggregate
     (a line repeated a million times still leaves one row per task), and each
     repeat is matched to its group's first line by an equi-join on that key;
-    adaptive execution splits a heavily repeated key across tasks.
+    adaptive execution splits a heavily repeated key across tasks.  The join is
+    a merge join: Spark takes a line's content for a few bytes and would send
+    the whole feed through the driver to broadcast it.
     """
     keyed = text.select(S.SOURCE_FILE, "line_no", line_content().alias("_content"))
     firsts = (
@@ -96,7 +98,7 @@ def repeated_lines(text: DataFrame) -> DataFrame:
         .where(F.col("_copies") > 1)
     )
     return (
-        keyed.join(firsts, [S.SOURCE_FILE, "_content"])
+        keyed.join(firsts.hint("merge"), [S.SOURCE_FILE, "_content"])
         .where(F.col("line_no") > F.col("first_line_no"))
         .select(S.SOURCE_FILE, "line_no", "first_line_no")
         .orderBy(S.SOURCE_FILE, "line_no")

@@ -12,7 +12,8 @@ from hackney.plans import trip_reports as TR
 from hackney.plans import workloads as W
 from hackney.plans import zone_reports as Z
 from hackney.plans.common import clean_trip_records
-from hackney.sources.tables import taxi_zones, trip_records
+from hackney.plans.text_feed import repeated_lines
+from hackney.sources.tables import taxi_zones, trip_records, trip_text
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
 
@@ -112,3 +113,8 @@ def test_small_reports_sort_in_one_partition_without_range_sampling(spark, table
     # ids grow with the data, so their list keeps a distributed sort
     ids_plan = plan_text(Q.duplicate_trip_ids(trip_records(spark, f"{tables_root}/sf0.001")))
     assert "rangepartitioning" in ids_plan
+
+
+def test_the_text_feed_is_never_broadcast_to_find_repeated_lines(spark, tables_root):
+    plan = plan_text(repeated_lines(trip_text(spark, f"{tables_root}/sf0.001")))
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
