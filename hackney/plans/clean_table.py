@@ -33,6 +33,9 @@ from hackney.sources.files import load_report, read_parquet, write_partitioned_p
 from hackney.sources.tables import trip_records
 from hackney.sources.workspace import run_folder
 
+# Lots into which rows are dealt when only some are wanted.
+LIMIT_LOTS = 1000
+
 
 def store_clean_trips(raw: DataFrame, table_path: str, rebalance: bool = True) -> None:
     """Clean ``raw`` and store it partitioned by pickup date, replacing the whole table.
@@ -101,8 +104,20 @@ def preview_rows(clean: DataFrame, n: int = 10) -> DataFrame:
 
 
 def limit_rows(clean: DataFrame, n: int = 2_000_000) -> DataFrame:
-    """Any ``n`` clean rows, or all if there are fewer."""
-    return clean.limit(n)
+    """Any ``n`` clean rows, or all if there are fewer.
+
+    Rows are dealt into lots by a hash of their values, and whole lots are taken, the smallest
+    first.  Only the last one is cut, so no task has to gather the rows.
+    """
+    lot = F.pmod(F.xxhash64(*clean.columns), F.lit(LIMIT_LOTS))
+    sizes = clean.groupBy(lot.alias("lot")).agg(F.count(F.lit(1)).alias("rows")).collect()
+    whole, taken = [], 0
+    for size in sorted(sizes, key=lambda size: (size["rows"], size["lot"])):
+        if taken + size["rows"] > n:
+            return clean.where(lot.isin(whole)).unionAll(clean.where(lot == size["lot"]).limit(n - taken))
+        whole.append(size["lot"])
+        taken += size["rows"]
+    return clean
 
 
 def unpivot_duration_stats(stats: DataFrame) -> DataFrame:

@@ -25,6 +25,12 @@ def test_any_rows_are_exactly_as_many_as_asked_for(spark):
             assert got <= {tuple(r) for r in df.collect()}
 
 
+def test_wanted_rows_are_not_gathered_in_one_task(spark):
+    wanted = limit_rows(spark.range(0, 10_000, numPartitions=8).toDF("id"), 6000)
+    sizes = [r["count"] for r in wanted.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 6000 and max(sizes) < 2000
+
+
 def test_percent_midpoints_round_away_from_zero(spark):
     counts = spark.createDataFrame([(1, 29), (2, 771)], "passenger_count int, trip_count long")
     got = {r.passenger_count: r.percent for r in A.with_share_of_total(counts).collect()}
