@@ -2,9 +2,9 @@
 
 Profiles are single-pass aggregates: one scan computes every column's counts at
 once and ``unpivot`` turns the one result row into one row per column.
-Duplicate handling groups by ``trip_id`` with a partial aggregate, so copies in
-the same task collapse before the shuffle and a heavily resent id never lands
-whole on one reducer.
+Duplicate ids are counted with a partial aggregate, and whole records are
+deduplicated by ``reduce_by_trip``, so a heavily resent id never lands whole on
+one reducer.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from hackney import schema as S
 from hackney.operators import aggregates as A
 from hackney.functions import trip_fields as TF
 from hackney.operators import cleaning as C
+from hackney.operators.trip_copies import reduce_by_trip
 from hackney.sources.files import read_parquet, write_parquet
 from hackney.sources.tables import trip_records
 from hackney.sources.workspace import run_folder
@@ -53,7 +54,7 @@ def deduplicate_trips(raw: DataFrame) -> DataFrame:
 
     Copies of a resent record are equal in every column, so equal rows are all there is to collapse.
     """
-    return raw.distinct()
+    return reduce_by_trip(raw, DataFrame.distinct)
 
 
 def late_arrivals_by_file(raw: DataFrame) -> DataFrame:
