@@ -10,6 +10,7 @@ from hackney import schema as S
 from hackney.functions import text_parsing as P
 from hackney.functions import trip_fields as TF
 from hackney.operators.cleaning import clean_trips
+from hackney.operators.trip_copies import reduce_by_trip
 from hackney.plans.clean_table import in_clean_order, read_clean_table
 from hackney.plans.common import CLEAN_TRIPS_CTE
 from hackney.plans.text_feed import PARSED_TRIP_TEXT_SQL
@@ -40,14 +41,14 @@ def merge_trip_feeds(records: DataFrame, text: DataFrame) -> DataFrame:
     """Clean trips of both feeds, each trip id once.
 
     A typed record goes before any line of text; among lines the first by file name and line
-    number.  One grouping by trip id decides, and every task first reduces its own rows, so a
-    trip that was resent very often does not gather in one place.
+    number.  One grouping by trip id decides; a trip that was resent very often does not gather
+    in one place.
     """
     typed = clean_trips(records).select(*S.CLEAN_COLUMNS, F.lit(0).cast("bigint").alias("line_no"), F.lit(0).alias("feed"))
     lines = clean_trips(typed_trip_text(text)).select(*S.CLEAN_COLUMNS, "line_no", F.lit(1).alias("feed"))
     rank = F.struct("feed", F.when(F.col("feed") == 1, F.col(S.SOURCE_FILE)), "line_no")
     best = F.min_by(F.struct(*S.CLEAN_COLUMNS), rank).alias("trip")
-    return typed.unionAll(lines).groupBy(S.TRIP_ID).agg(best).select("trip.*")
+    return reduce_by_trip(typed.unionAll(lines), lambda trips: trips.groupBy(S.TRIP_ID).agg(best).select("trip.*"))
 
 
 def store_merged_feeds(records: DataFrame, text: DataFrame, table_path: str) -> DataFrame:
