@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from hackney import schema as S
 from hackney.functions import trip_fields as TF
+from hackney.operators.trip_copies import reduce_by_trip
 from hackney.plans.common import clean_trip_records
 from hackney.sources.workspace import checkpoint_root, run_folder
 
@@ -41,7 +42,7 @@ def model_rows(clean: DataFrame, max_minutes: float = 240.0) -> DataFrame:
     """
     minutes = TF.duration_minutes()
     usable = F.coalesce((minutes > 0) & (minutes < max_minutes), F.lit(False))
-    return clean.dropDuplicates([S.TRIP_ID]).select(
+    features = clean.select(
         S.TRIP_ID,
         F.col(S.FARE).alias("label"),
         F.nanvl(S.DISTANCE, F.lit(0.0)).alias(S.DISTANCE),
@@ -50,7 +51,9 @@ def model_rows(clean: DataFrame, max_minutes: float = 240.0) -> DataFrame:
         S.PICKUP_HOUR,
         F.coalesce(F.col(S.PICKUP_ZONE), F.lit(0)).alias(S.PICKUP_ZONE),
         F.coalesce(F.col(S.DROPOFF_ZONE), F.lit(0)).alias(S.DROPOFF_ZONE),
-    ).where(~F.isnan("label"))  # a fare that is not a number cannot be estimated
+    )
+    trips = reduce_by_trip(features, lambda rows: rows.dropDuplicates([S.TRIP_ID]))
+    return trips.where(~F.isnan("label"))  # a fare that is not a number cannot be estimated
 
 
 def holdout_flag(percent: int = HOLDOUT_PERCENT) -> Column:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import functions as F
+from test_trip_copies import first_reduction
 
 from hackney import schema as S
 from hackney.plans import fare_model as FM
@@ -75,3 +76,7 @@ def test_holdout_split_is_stable_and_keeps_copies_together(spark, tables_root):
     share = sum(first.values()) / len(first)
     assert 0.15 < share < 0.25
     assert rows.groupBy("trip_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").count() == 0
+
+
+def test_model_rows_meet_before_they_are_reduced(spark, tables_root):
+    assert "Aggregate" not in first_reduction(FM.model_rows(clean_trip_records(spark, f"{tables_root}/sf0.001")))
