@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from hackney import schema as S
 from hackney.operators.cleaning import clean_trips
 from hackney.operators.lookup import bounded_broadcast
+from hackney.operators.trip_copies import tasks_for
 from hackney.plans.clean_table import read_clean_table
 from hackney.sources.files import rows_to_table
 
@@ -41,6 +42,7 @@ def write_full_files(stored: DataFrame, table_path: str, file_rows: int = FILE_R
     A row's place within its date is the number of rows in the date's earlier files plus its
     place in its own file, so no date is sorted or gathered.  Rows travel in lots of exactly
     ``file_rows``, the last one smaller, and a date of many lots is written by many tasks.
+    The number of tasks follows the number of rows, as each task sorts what it writes.
     """
     earlier = Window.partitionBy(S.PICKUP_DATE).orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
     starts = rows_by_file(stored).select("file", F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("start"))
@@ -48,7 +50,7 @@ def write_full_files(stored: DataFrame, table_path: str, file_rows: int = FILE_R
     lot = F.floor((F.col("start") + F.col("place")) / file_rows)
     (
         placed.join(bounded_broadcast(starts), "file")
-        .repartition(S.PICKUP_DATE, lot)
+        .repartition(tasks_for(stored.sparkSession, stored.count()), S.PICKUP_DATE, lot)
         .select(*stored.columns)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
